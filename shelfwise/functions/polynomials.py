@@ -135,10 +135,11 @@ def power_coefficients(n: IntLike, order: IntLike, coefficients: Column) -> Colu
         return F.concat(acc, F.array(nxt))
 
     polys = F.aggregate(steps, F.array(unit, linear), step, lambda acc: F.slice(acc, 1, width))
-    return F.transform(
-        _indices(width),
-        lambda i: F.aggregate(
-            _indices(width), F.lit(0.0), lambda a, k: a + coefficients[k] * polys[k][i]
+    return let(
+        polys,
+        lambda ps: F.transform(
+            _indices(width),
+            lambda i: F.aggregate(_indices(width), F.lit(0.0), lambda a, k: a + coefficients[k] * ps[k][i]),
         ),
     )
 
@@ -205,17 +206,25 @@ def smoothing_matrix(window: IntLike, order: IntLike) -> Column:
         rows = exact_smoothing_matrix(window, order)
         return F.array(*[F.array(*[F.lit(w) for w in row]) for row in rows])
     w, p = _c(window), _c(order)
-    local = F.transform(_indices(w), lambda j: gram_basis(w, p, j)["ps"])
-    norms = F.transform(
-        _indices(p + 1), lambda k: F.aggregate(local, F.lit(0.0), lambda a, r: a + r[k] * r[k])
-    )
-    return F.transform(
-        _indices(w),
-        lambda r: F.transform(
+
+    def weights(local: Column, norms: Column) -> Column:
+        return F.transform(
             _indices(w),
-            lambda j: F.aggregate(
-                _indices(p + 1), F.lit(0.0), lambda a, k: a + local[r][k] * local[j][k] / norms[k]
+            lambda r: F.transform(
+                _indices(w),
+                lambda j: F.aggregate(
+                    _indices(p + 1), F.lit(0.0), lambda a, k: a + local[r][k] * local[j][k] / norms[k]
+                ),
             ),
+        )
+
+    return let(
+        F.transform(_indices(w), lambda j: gram_basis(w, p, j)["ps"]),
+        lambda local: let(
+            F.transform(
+                _indices(p + 1), lambda k: F.aggregate(local, F.lit(0.0), lambda a, r: a + r[k] * r[k])
+            ),
+            lambda norms: weights(local, norms),
         ),
     )
 
@@ -232,12 +241,22 @@ def smooth(levels: Column, matrix: Column, window: IntLike) -> Column:
     n = F.size(levels)
     half = F.floor(w / 2).cast("int")
 
-    def at(x: Column) -> Column:
+    def at_with(m: Column, x: Column) -> Column:
         start = F.least(F.greatest(x - half, F.lit(0)), n - w)
         return F.aggregate(
             _indices(w),
             F.lit(0.0),
-            lambda a, j: a + matrix[x - start][j] * levels[start + j].cast("double"),
+            lambda a, j: a + m[x - start][j] * levels[start + j].cast("double"),
         )
 
-    return F.transform(_indices(n), at)
+    return let(matrix, lambda m: F.transform(_indices(n), lambda x: at_with(m, x)))
+
+
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once.
+
+    The value is bound to a lambda variable, which the optimizer never
+    inlines, so an expression used several times in ``body``, or a filter
+    pushed below the projection, does not evaluate it again.
+    """
+    return F.transform(F.array(value), body)[0]

@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.polynomials import let
 from shelfwise.functions.rounding import percentage, round_half_away
 from shelfwise.operators.series import level_steps
 
@@ -42,35 +43,60 @@ def sell_through(sale: Column, first_level: Column, replenish: Column) -> Column
     return F.when(first_level.isNotNull(), percentage(sale, first_level + replenish))
 
 
+def movement_struct(levels: Column) -> Column:
+    """Struct of sale, replenish, first_level, last_level and percentage_sale for a levels array."""
+    def build(steps: Column) -> Column:
+        sale = F.aggregate(steps, F.lit(0).cast("bigint"), lambda acc, d: acc + F.coalesce(F.greatest(-d, F.lit(0)), F.lit(0)))
+        replenish = F.aggregate(steps, F.lit(0).cast("bigint"), lambda acc, d: acc + F.coalesce(F.greatest(d, F.lit(0)), F.lit(0)))
+        return let(
+            F.struct(sale.alias("sale"), replenish.alias("replenish")),
+            lambda m: F.struct(
+                m["sale"].alias("sale"),
+                m["replenish"].alias("replenish"),
+                F.element_at(levels, 1).alias("first_level"),
+                F.element_at(levels, -1).alias("last_level"),
+                sell_through(m["sale"], F.element_at(levels, 1), m["replenish"]).alias("percentage_sale"),
+            ),
+        )
+
+    return let(level_steps(levels), build)
+
+
+MOVEMENT_FIELDS = ["sale", "replenish", "first_level", "last_level", "percentage_sale"]
+
+
 def with_movement(series: DataFrame, levels: str = "quantities") -> DataFrame:
     """Add ``sale``, ``replenish``, ``first_level``, ``last_level`` and ``percentage_sale``."""
-    q = F.col(levels)
-    return series.withColumns(
-        {
-            "sale": units_sold(q),
-            "replenish": units_replenished(q),
-            "first_level": F.element_at(q, 1),
-            "last_level": F.element_at(q, -1),
-        }
-    ).withColumn("percentage_sale", sell_through(F.col("sale"), F.col("first_level"), F.col("replenish")))
+    out = series.withColumn("_movement", movement_struct(F.col(levels)))
+    return out.select(*series.columns, *[F.col(f"_movement.{c}").alias(c) for c in MOVEMENT_FIELDS])
+
+
+def volatility_struct(levels: Column) -> Column:
+    """Struct of ``n_levels`` and ``stdev`` (two decimals, NULL below two levels)."""
+    def build(present: Column) -> Column:
+        k = F.size(present)
+        count = k.cast("double")
+        mean = F.aggregate(present, F.lit(0.0), lambda a, v: a + v.cast("double")) / count
+
+        def spread(mu: Column) -> Column:
+            squares = F.aggregate(
+                present, F.lit(0.0), lambda a, v: a + (v.cast("double") - mu) * (v.cast("double") - mu)
+            )
+            return F.when(k >= 2, round_half_away(F.sqrt(squares / (count - 1)), 2))
+
+        return F.struct(k.cast("int").alias("n_levels"), F.when(k >= 2, let(mean, spread)).alias("stdev"))
+
+    return let(F.filter(levels, lambda v: v.isNotNull()), build)
 
 
 def with_volatility(series: DataFrame, levels: str = "quantities") -> DataFrame:
     """Add ``n_levels`` (non-NULL levels) and ``stdev``, their sample deviation to 2 decimals.
 
     Two passes over the array (mean, then squared deviations) keep the
-    result accurate for large levels. NULL below two levels.
+    result accurate for large levels.
     """
-    present = F.filter(F.col(levels), lambda v: v.isNotNull())
-    out = series.withColumn("_present", present).withColumn("n_levels", F.size("_present").cast("int"))
-    count = F.col("n_levels").cast("double")
-    mean = F.aggregate("_present", F.lit(0.0), lambda a, v: a + v.cast("double")) / count
-    out = out.withColumn("_mean", F.when(F.col("n_levels") >= 1, mean))
-    squares = F.aggregate(
-        "_present", F.lit(0.0), lambda a, v: a + (v.cast("double") - F.col("_mean")) * (v.cast("double") - F.col("_mean"))
-    )
-    stdev = F.when(F.col("n_levels") >= 2, round_half_away(F.sqrt(squares / (count - 1)), 2))
-    return out.withColumn("stdev", stdev).drop("_present", "_mean")
+    out = series.withColumn("_volatility", volatility_struct(F.col(levels)))
+    return out.select(*series.columns, "_volatility.n_levels", "_volatility.stdev")
 
 
 def between_exclusive(df: DataFrame, column: str = "sale", low: int = 10, high: int = 50) -> DataFrame:

@@ -44,6 +44,59 @@ def _c(v: IntLike) -> Column:
     return v if isinstance(v, Column) else F.lit(v)
 
 
+def trend_struct(
+    levels: Column,
+    window: IntLike = DEFAULT_WINDOW,
+    savgol_order: IntLike = DEFAULT_SAVGOL_ORDER,
+    fit_order: IntLike = DEFAULT_FIT_ORDER,
+    smooth: bool = True,
+    coefficients: bool = False,
+) -> Column:
+    """One struct of trend arrays and rates for a levels array; NULL when no trend exists.
+
+    Every intermediate (smoothed levels, basis, norms, coefficients, slopes)
+    is bound once with :func:`poly.let`, so the expression stays linear in
+    size however often its parts are used.
+    """
+    n = F.size(levels)
+    fit_m = _c(fit_order)
+    ok = ~F.exists(levels, lambda v: v.isNull()) & (n > fit_m)
+    if smooth:
+        ok = ok & (n >= _c(window))
+        y = poly.smooth(levels, poly.smoothing_matrix(window, savgol_order), window)
+    else:
+        y = F.transform(levels, lambda v: v.cast("double"))
+    count = n.cast("double")
+
+    def fields(y_: Column, basis: Column, gram: Column, slope: Column) -> list[Column]:
+        out = [
+            y_.alias("smoothed"),
+            poly.evaluate(basis, gram, "ps").alias("fitted"),
+            slope.alias("slope"),
+            (F.aggregate(slope, F.lit(0.0), lambda a, s: a + F.greatest(s, F.lit(0.0))) / count).alias("positive_rate"),
+            (F.aggregate(slope, F.lit(0.0), lambda a, s: a + F.least(s, F.lit(0.0))) / count).alias("negative_rate"),
+            (F.aggregate(slope, F.lit(0.0), lambda a, s: a + s) / count).alias("mean_rate"),
+        ]
+        if coefficients:
+            out.append(poly.power_coefficients(n, fit_m, gram).alias("coefficients"))
+        return out
+
+    body = poly.let(
+        y,
+        lambda y_: poly.let(
+            poly.series_basis(n, fit_m),
+            lambda basis: poly.let(
+                poly.gram_coefficients(y_, basis, poly.basis_norms(basis, fit_m), fit_m),
+                lambda gram: poly.let(
+                    poly.evaluate(basis, gram, "qs"),
+                    lambda slope: F.struct(*fields(y_, basis, gram, slope)),
+                ),
+            ),
+        ),
+    )
+    return F.when(ok, body)
+
+
 def with_trend(
     series: DataFrame,
     levels: str = "quantities",
@@ -63,44 +116,10 @@ def with_trend(
     """
     if isinstance(window, int) and isinstance(savgol_order, int) and isinstance(fit_order, int):
         check_parameters(window, savgol_order, fit_order)
-    q = F.col(levels)
-    n = F.size(q)
-    fit_m = _c(fit_order)
-    ok = ~F.exists(q, lambda v: v.isNull()) & (n > fit_m)
-    if smooth:
-        ok = ok & (n >= _c(window))
-    out = series.withColumn("_ok", ok)
-    if smooth:
-        matrix = poly.smoothing_matrix(window, savgol_order)
-        y = poly.smooth(q, matrix, window)
-    else:
-        y = F.transform(q, lambda v: v.cast("double"))
-    out = out.withColumn("smoothed", F.when(F.col("_ok"), y))
-    out = out.withColumn("_basis", F.when(F.col("_ok"), poly.series_basis(n, fit_m)))
-    out = out.withColumn("_norms", F.when(F.col("_ok"), poly.basis_norms(F.col("_basis"), fit_m)))
-    out = out.withColumn(
-        "_gram",
-        F.when(F.col("_ok"), poly.gram_coefficients(F.col("smoothed"), F.col("_basis"), F.col("_norms"), fit_m)),
-    )
-    out = out.withColumns(
-        {
-            "fitted": poly.evaluate(F.col("_basis"), F.col("_gram"), "ps"),
-            "slope": poly.evaluate(F.col("_basis"), F.col("_gram"), "qs"),
-        }
-    )
-    count = n.cast("double")
-    out = out.withColumns(
-        {
-            "positive_rate": F.aggregate("slope", F.lit(0.0), lambda a, s: a + F.greatest(s, F.lit(0.0))) / count,
-            "negative_rate": F.aggregate("slope", F.lit(0.0), lambda a, s: a + F.least(s, F.lit(0.0))) / count,
-            "mean_rate": F.aggregate("slope", F.lit(0.0), lambda a, s: a + s) / count,
-        }
-    )
-    if coefficients:
-        out = out.withColumn(
-            "coefficients", F.when(F.col("_ok"), poly.power_coefficients(n, fit_m, F.col("_gram")))
-        )
-    return out.drop("_ok", "_basis", "_norms", "_gram")
+    trend = trend_struct(F.col(levels), window, savgol_order, fit_order, smooth, coefficients)
+    names = ["smoothed", "fitted", "slope", *RATE_COLUMNS] + (["coefficients"] if coefficients else [])
+    out = series.withColumn("_trend", trend)
+    return out.select(*series.columns, *[F.col(f"_trend.{c}").alias(c) for c in names])
 
 
 def with_smoothing(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.plans import (
     archive_jobs,
+    incremental_jobs,
     movement_jobs,
     request_jobs,
     snapshot_jobs,
@@ -76,4 +77,5 @@ JOBS: dict[str, Job] = {
     "events_daily_rates": standin_jobs.events_daily_rates,
     "events_daily_curves": standin_jobs.events_daily_curves,
     "events_daily_movement": standin_jobs.events_daily_movement,
+    "series_build_by_appends": incremental_jobs.series_build_by_appends,
 }

@@ -63,6 +63,11 @@ def sales_report(movement: DataFrame) -> DataFrame:
     )
 
 
+def sales_report_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The sales report's rows without writing them: selling complete parts per location."""
+    return sales_report(complete_movement(SnapshotInputs(spark, base)))
+
+
 def sales_report_export(spark: SparkSession, base: str) -> DataFrame:
     """The sales report, written as one CSV file per location and read back.
 
