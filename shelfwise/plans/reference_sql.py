@@ -374,12 +374,12 @@ WITH grouped AS (
 SELECT location_code, part_number, copies,
        CAST(len(quantities) AS INTEGER) AS n_quantities, CAST(len(prices) AS INTEGER) AS n_prices,
        CAST(len(dates) AS INTEGER) AS n_dates,
-       CAST(len(list_filter(quantities, v -> v IS NULL)) AS INTEGER) AS null_quantities,
-       CAST(len(list_filter(prices, v -> v IS NULL)) AS INTEGER) AS null_prices,
+       CAST(len(list_filter(quantities, lambda v: v IS NULL)) AS INTEGER) AS null_quantities,
+       CAST(len(list_filter(prices, lambda v: v IS NULL)) AS INTEGER) AS null_prices,
        count(*) OVER (PARTITION BY location_code, part_number) > 1 AS shared_key,
        CASE WHEN len(quantities) <> len(prices) OR len(prices) <> len(dates) THEN 'length_mismatch'
-            WHEN len(list_filter(quantities, v -> v IS NULL)) > 0 OR len(list_filter(prices, v -> v IS NULL)) > 0
-                 OR len(list_filter(dates, v -> v IS NULL)) > 0 THEN 'null_values'
+            WHEN len(list_filter(quantities, lambda v: v IS NULL)) > 0 OR len(list_filter(prices, lambda v: v IS NULL)) > 0
+                 OR len(list_filter(dates, lambda v: v IS NULL)) > 0 THEN 'null_values'
             ELSE 'ok' END AS status
 FROM grouped
 """

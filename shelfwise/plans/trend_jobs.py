@@ -188,13 +188,16 @@ def top_sellers_trend(spark: SparkSession, base: str) -> DataFrame:
 
 def fast_decliners(spark: SparkSession, base: str) -> DataFrame:
     """The ten complete parts of each location whose trend falls fastest."""
-    rates = rates_of(SnapshotInputs(spark, base).complete).where(F.col("negative_rate").isNotNull())
+    rates = rates_of(SnapshotInputs(spark, base).complete)
+    # Series without a rate sort last, so the first ten places belong to series
+    # with one; dropping the others after the cut leaves the ranking unchanged
+    # and keeps the filter from being evaluated below the trend projection.
     top = rank_in_group(
         rates,
         ["location_code"],
-        [F.col("negative_rate").asc(), F.col("part_number").asc()],
+        [F.col("negative_rate").asc_nulls_last(), F.col("part_number").asc()],
         out="decline_rank",
         limit=TOP_K,
-    )
+    ).where(F.col("negative_rate").isNotNull())
     return top.select("location_code", "decline_rank", "part_number", "negative_rate", "positive_rate")
 
