@@ -29,7 +29,7 @@ def parse_quantity(text: str | Column) -> Column:
     ``12.5``, ``1,204``, ``N/A``, ``NaN``, ``-`` and empty text give NULL.
     """
     t = F.trim(_col(text))
-    whole = F.regexp_extract(t, r"^(-?[0-9]+)", 1)
+    whole = F.substring_index(t, ".", 1)
     return F.when(t.rlike(QUANTITY_PATTERN), whole.try_cast("bigint"))
 
 

@@ -9,10 +9,11 @@ superseded deliveries are dropped, text fields are parsed, and a part listed
 several times in one file collapses to the line with the greatest
 ``(observed_at, quantity, price)``, NULLs lowest.
 
-The collapse is an aggregate on ``(file, part)`` with a partial aggregation
-before the shuffle, so a part number repeated thousands of times in one file
-(the unmapped-stock placeholder) is reduced on the map side and never lands
-in one task as raw lines.
+The collapse is an aggregate on ``(file_id, part_number)`` with a partial
+aggregation before its shuffle, so a part number repeated thousands of times
+in every file (the unmapped-stock placeholder) is reduced on the map side,
+and what reaches a reduce task is at most one group per file, never a whole
+location's lines.
 """
 
 from __future__ import annotations
@@ -53,13 +54,33 @@ def collapse_repeats(lines: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def spread_lines(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-spread lines on ``keys`` when their scan arrives in fewer splits than there are cores.
+
+    A large input already scans in many splits and is returned as it is; a
+    single unsplittable file would otherwise be parsed and collapsed by one
+    task. The spread uses the grouping keys of the collapse, so it adds no
+    second exchange.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores, *keys)
+
+
 def observations_from(counted: DataFrame, rows: DataFrame) -> DataFrame:
-    """Observations of the lines of ``counted`` deliveries (which carry ``snapshot``)."""
-    tagged = parse_lines(rows.where(F.col("part_number").isNotNull())).join(
-        counted.select("file_id", "location_code", "file_name", "snapshot"), "file_id"
-    )
-    collapsed = collapse_repeats(tagged, ["location_code", "file_name", "snapshot", "part_number"])
-    return collapsed.select(*OBSERVATION_COLUMNS)
+    """Observations of the lines of ``counted`` deliveries (which carry ``snapshot``).
+
+    Lines of other deliveries are dropped by a semi join on the small
+    delivery table before anything is parsed; repeated lines collapse per
+    ``(file_id, part_number)``.
+    """
+    keys = counted.select("file_id", "location_code", "file_name", "snapshot")
+    lines = spread_lines(rows, ["file_id", "part_number"])
+    lines = lines.where(F.col("part_number").isNotNull()).join(keys.select("file_id"), "file_id", "left_semi")
+    collapsed = collapse_repeats(parse_lines(lines), ["file_id", "part_number"])
+    return collapsed.join(keys, "file_id").select(*OBSERVATION_COLUMNS)
 
 
 def snapshot_observations(files: DataFrame, rows: DataFrame) -> DataFrame:
