@@ -173,3 +173,25 @@ def sell_through_rollup(movement: DataFrame, group: Sequence[str]) -> DataFrame:
         F.coalesce(F.sum(available), F.lit(0)).cast("bigint").alias("total_available"),
     )
     return agg.withColumn("sell_through", percentage(F.col("total_sale"), F.col("total_available")))
+
+
+def with_sales(movement: DataFrame, minimum: int = 1) -> DataFrame:
+    """Series that sold at least ``minimum`` units; 0 keeps every series."""
+    return movement.where(F.col("sale") >= minimum)
+
+
+def volatile(volatility: DataFrame, threshold: float = 1.0) -> DataFrame:
+    """Series whose rounded level deviation is above ``threshold``; NULL deviations are left out."""
+    return volatility.where(F.col("stdev") > threshold)
+
+
+def count_volatile(volatility: DataFrame, group: Sequence[str] = (), threshold: float = 0.5) -> DataFrame:
+    """Per group: series, and series whose rounded deviation is above ``threshold``."""
+    return volatility.groupBy(*group).agg(
+        F.count("*").alias("series"), F.count_if(F.col("stdev") > threshold).alias("volatile_series")
+    )
+
+
+def sort_by_sales(movement: DataFrame, key: str = "part_number") -> DataFrame:
+    """Best sellers first; equal sales by key in binary order."""
+    return movement.orderBy(F.col("sale").desc(), F.col(key).asc())

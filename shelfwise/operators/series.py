@@ -150,3 +150,33 @@ def lookup_series(series: DataFrame, requests: DataFrame) -> DataFrame:
         F.col("_req_location").isNull() | (F.col("location_code") == F.col("_req_location"))
     )
     return series.join(r, cond).drop("_req_location", "_req_part")
+
+
+def as_observations(
+    df: DataFrame,
+    key: str | Sequence[str],
+    snapshot: str,
+    quantity: str,
+    price: str | None = None,
+    observed_at: str | None = None,
+) -> DataFrame:
+    """Give columns of any table the roles of an observation.
+
+    ``key`` (one or more columns) names the series, ``snapshot`` orders it and
+    ``quantity`` is the level; NaN levels become NULL. Optional ``price`` and
+    ``observed_at`` are carried along.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    q = F.col(quantity)
+    level = F.when(~F.isnan(q.cast("double")), q) if dict(df.dtypes)[quantity] in ("double", "float") else q
+    cols = [*[F.col(k) for k in keys], F.col(snapshot).alias("snapshot"), level.alias("quantity")]
+    if price:
+        cols.append(F.col(price).cast("double").alias("price"))
+    if observed_at:
+        cols.append(F.col(observed_at).alias("observed_at"))
+    return df.select(*cols)
+
+
+def lookup(series: DataFrame, parts: Sequence[str], column: str = "part_number") -> DataFrame:
+    """Series of the given part numbers, by exact text; unknown parts give no rows."""
+    return series.where(F.col(column).isin(list(parts)))

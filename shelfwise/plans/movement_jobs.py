@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from shelfwise.functions.rounding import percentage
 from shelfwise.operators.movement import (
     between_exclusive,
+    count_volatile,
     rank_across_tasks,
     rank_in_group,
     sell_through_rollup,
+    volatile,
     with_movement,
+    with_sales,
     with_volatility,
 )
 from shelfwise.operators.series import (
@@ -54,7 +57,7 @@ def movement_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def sales_report(movement: DataFrame) -> DataFrame:
     """Complete parts that sold, under the report's column names."""
-    return movement.where(F.col("sale") >= 1).select(
+    return with_sales(movement, 1).select(
         "location_code",
         F.col("part_number").alias("PartNumber"),
         F.col("sale").alias("Sale"),
@@ -138,16 +141,13 @@ def level_volatility(spark: SparkSession, base: str) -> DataFrame:
 def volatile_parts(spark: SparkSession, base: str) -> DataFrame:
     """Complete series whose rounded level deviation exceeds one unit."""
     vol = with_volatility(SnapshotInputs(spark, base).complete)
-    return vol.where(F.col("stdev") > VOLATILE_STDEV).select("location_code", "part_number", "stdev")
+    return volatile(vol, VOLATILE_STDEV).select("location_code", "part_number", "stdev")
 
 
 def volatile_part_count(spark: SparkSession, base: str) -> DataFrame:
     """Per location: complete series and how many have a deviation above one half."""
     vol = with_volatility(SnapshotInputs(spark, base).complete)
-    return vol.groupBy("location_code").agg(
-        F.count("*").alias("series"),
-        F.count_if(F.col("stdev") > VOLATILE_COUNT_STDEV).alias("volatile_series"),
-    )
+    return count_volatile(vol, ["location_code"], VOLATILE_COUNT_STDEV)
 
 
 def level_deltas(spark: SparkSession, base: str) -> DataFrame:
