@@ -117,6 +117,11 @@ def with_trend(
     if isinstance(window, int) and isinstance(savgol_order, int) and isinstance(fit_order, int):
         check_parameters(window, savgol_order, fit_order)
     trend = trend_struct(F.col(levels), window, savgol_order, fit_order, smooth, coefficients)
+    return with_trend_struct(series, trend, coefficients)
+
+
+def with_trend_struct(series: DataFrame, trend: Column, coefficients: bool = False) -> DataFrame:
+    """Add the fields of a prebuilt :func:`trend_struct` column, which may be reused across DataFrames."""
     names = ["smoothed", "fitted", "slope", *RATE_COLUMNS] + (["coefficients"] if coefficients else [])
     out = series.withColumn("_trend", trend)
     return out.select(*series.columns, *[F.col(f"_trend.{c}").alias(c) for c in names])
