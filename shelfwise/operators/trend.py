@@ -138,7 +138,3 @@ def with_smoothing(
     y = poly.smooth(q, poly.smoothing_matrix(window, order), window)
     return series.withColumn("smoothed", F.when(ok, y))
 
-
-def zero_negative_zero(c: Column) -> Column:
-    """Map -0.0 to 0.0 so equal values also print and hash alike."""
-    return c + F.lit(0.0)
