@@ -145,12 +145,13 @@ def power_coefficients(n: IntLike, order: IntLike, coefficients: Column) -> Colu
 
 
 def derivative_coefficients(coefficients: Column) -> Column:
-    """Derivative of a power-basis polynomial, lowest power first."""
+    """Derivative of a power-basis polynomial, lowest power first; NULL for NULL coefficients."""
     size = F.size(coefficients)
-    return F.transform(
+    derivative = F.transform(
         F.filter(F.sequence(F.lit(1), F.greatest(size - 1, F.lit(1))), lambda i: i < size),
         lambda i: coefficients[i] * i.cast("double"),
     )
+    return F.when(coefficients.isNotNull(), derivative)
 
 
 def exact_smoothing_matrix(window: int, order: int) -> list[list[float]]:
