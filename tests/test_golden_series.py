@@ -157,3 +157,27 @@ def test_results_do_not_depend_on_partitioning(long_form):
         assert (x.positive_rate is None) == (y.positive_rate is None)
         if x.positive_rate is not None:
             assert np.isclose(x.positive_rate, y.positive_rate)
+
+
+def test_named_filters_and_sort(series):
+    from shelfwise.operators.movement import count_volatile, sort_by_sales, volatile, with_sales
+    from shelfwise.operators.series import lookup
+
+    movement = with_volatility(with_movement(series))
+    assert with_sales(movement).count() == 12
+    assert with_sales(movement, 0).count() == len(GOLDEN)
+    assert volatile(movement).count() == 11
+    counts = count_volatile(movement).first()
+    assert (counts.series, counts.volatile_series) == (len(GOLDEN), 12)
+    ordered = [r.key for r in sort_by_sales(movement, key="key").collect()]
+    assert ordered[:3] == ["readme", "saw", "drain"]
+    assert {r.key for r in lookup(series, ["saw", "nope"], column="key").collect()} == {"saw"}
+
+
+def test_as_observations_gives_roles_and_drops_nan(spark):
+    from shelfwise.operators.series import as_observations
+
+    # Made-up rows: a NaN level must become NULL.
+    df = spark.createDataFrame([("k", 1, 5.0, 2.5), ("k", 2, float("nan"), 2.5)], "sku string, day int, level double, cost double")
+    obs = as_observations(df, "sku", "day", "level", price="cost").orderBy("snapshot").collect()
+    assert [(r.sku, r.snapshot, r.quantity, r.price) for r in obs] == [("k", 1, 5.0, 2.5), ("k", 2, None, 2.5)]
