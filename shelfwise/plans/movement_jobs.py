@@ -34,7 +34,6 @@ from shelfwise.sources import tables
 from shelfwise.sources.files import read_location_reports, write_location_reports
 
 MOVEMENT_COLUMNS = ["location_code", "part_number", "sale", "replenish", "percentage_sale"]
-REPORT_COLUMNS = ["PartNumber", "Sale", "Replenish", "PercentageSale"]
 TOP_K = 10
 SALES_BAND = (10, 50)
 VOLATILE_STDEV = 1.0
