@@ -62,9 +62,13 @@ def spread_lines(rows: DataFrame, keys: list[str]) -> DataFrame:
     task. The spread uses the grouping keys of the collapse, so it adds no
     second exchange.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= cores:
+    try:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        splits = rows.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError, RuntimeError):
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return rows
+    if splits >= cores:
         return rows
     return rows.repartition(cores, *keys)
 
