@@ -46,11 +46,22 @@ def counted_deliveries(files: DataFrame) -> DataFrame:
     """Counted deliveries with their snapshot numbers.
 
     Columns: file_id, location_code, file_name, header, delivered_at, snapshot.
+    One window pass per location, ordered by file name and then latest
+    delivery first: the first row of each name is its counted delivery, and
+    the dense rank of the name is its snapshot number.
     """
-    latest = mark_superseded(files).where(~F.col("superseded"))
-    return number_snapshots(
-        latest.select("file_id", "location_code", "file_name", "header", "delivered_at")
+    by_name_latest_first = Window.partitionBy("location_code").orderBy(
+        F.col("file_name"), F.col("delivered_at").desc(), F.col("file_id").desc()
     )
+    by_name = Window.partitionBy("location_code").orderBy("file_name")
+    previous = F.lag("file_name").over(by_name_latest_first)
+    marked = files.select("file_id", "location_code", "file_name", "header", "delivered_at").withColumns(
+        {
+            "_first": previous.isNull() | (previous != F.col("file_name")),
+            "snapshot": F.dense_rank().over(by_name).cast("int"),
+        }
+    )
+    return marked.where("_first").drop("_first")
 
 
 def snapshot_counts(counted: DataFrame) -> DataFrame:
