@@ -23,12 +23,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.seen_twice import marked, twice_seen, unpacked_filter
 from shelfwise.llm.texts import documents, map_texts
 from shelfwise.plans.common import fresh_folder, store_table
 
 SHORTEST = 10
 FILTER_BITS = 1 << 27
-PROBES = 3
 BLANK = b" \t\n\x0b\x0c\r"
 
 
@@ -40,79 +40,16 @@ def line_keys(text: str, shortest: int) -> Iterator[tuple[int, bytes]]:
             yield place, key
 
 
-class SeenTwice:
-    """Two Bloom filters over 64-bit hashes: those seen, and those seen again."""
-
-    def __init__(self, once: np.ndarray, twice: np.ndarray):
-        self.once, self.twice = once, twice
-
-    @classmethod
-    def empty(cls, bits: int) -> SeenTwice:
-        return cls(np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8))
-
-    @classmethod
-    def unpacked(cls, packed: tuple[bytes, bytes], bits: int) -> SeenTwice:
-        return cls(*[np.frombuffer(pa.decompress(p, bits // 8, codec="zstd"), np.uint8).copy() for p in packed])
-
-    def packed(self) -> tuple[bytes, bytes]:
-        return tuple(pa.compress(f.tobytes(), codec="zstd", asbytes=True) for f in (self.once, self.twice))
-
-    def add(self, hashes: np.ndarray) -> None:
-        """Add hashes of which none repeats within one document."""
-        values, counts = np.unique(hashes, return_counts=True)
-        mark(self.twice, values[(counts > 1) | marked(self.once, values)])
-        mark(self.once, values)
-
-    def merge(self, other: SeenTwice) -> None:
-        self.twice |= other.twice | (self.once & other.once)
-        self.once |= other.once
-
-
-def places(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The bits of each hash, one row per probe."""
-    step = (hashes >> np.uint64(32)) | np.uint64(1)
-    return np.stack([(hashes + np.uint64(i) * step) % np.uint64(8 * len(bitmap)) for i in range(PROBES)])
-
-
-def mark(bitmap: np.ndarray, hashes: np.ndarray) -> None:
-    at = places(bitmap, hashes).ravel()
-    np.bitwise_or.at(bitmap, at >> np.uint64(3), (1 << (at & np.uint64(7))).astype(np.uint8))
-
-
-def marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = places(bitmap, hashes)
-    return ((bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).all(axis=0)
-
-
-def repeat_filter(docs: DataFrame, text: str, shortest: int, bits: int) -> bytes:
-    """The packed filter of line hashes seen more than once, gathered by a tree of merges."""
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = SeenTwice.empty(bits)
-        for batch in batches:
-            hashes = [
-                np.fromiter({xxhash.xxh3_64_intdigest(key) for _, key in line_keys(value, shortest)}, np.uint64)
-                for value in batch.column(0).to_pylist()
-            ]
-            seen.add(np.concatenate([np.empty(0, np.uint64), *hashes]))
-        yield pa.RecordBatch.from_arrays([pa.array([p], pa.binary()) for p in seen.packed()], names=["once", "twice"])
-
-    def merged(left: Sequence[bytes], right: Sequence[bytes]) -> tuple[bytes, bytes]:
-        seen = SeenTwice.unpacked(tuple(left), bits)
-        seen.merge(SeenTwice.unpacked(tuple(right), bits))
-        return seen.packed()
-
-    filters = docs.select(F.coalesce(F.col(text), F.lit(""))).mapInArrow(fill, "once binary, twice binary")
-    nothing = SeenTwice.empty(bits).packed()
-    return bytes(filters.rdd.map(tuple).treeAggregate(nothing, merged, merged, depth=3)[1])
-
-
 def suspected_lines(docs: DataFrame, id_column: str, text: str, shortest: int, bits: int) -> DataFrame:
     """Per document and suspected key: the document's id, the key's digest and the places of its lines."""
-    packed = docs.sparkSession.sparkContext.broadcast(repeat_filter(docs, text, shortest, bits))
+
+    def hashes_of(value: str) -> np.ndarray:
+        return np.fromiter({xxhash.xxh3_64_intdigest(key) for _, key in line_keys(value, shortest)}, np.uint64)
+
+    packed = docs.sparkSession.sparkContext.broadcast(twice_seen(docs, hashes_of, bits, text))
 
     def prepare():
-        twice = np.frombuffer(pa.decompress(packed.value, bits // 8, codec="zstd"), np.uint8)
+        twice = unpacked_filter(packed.value, bits)
 
         def suspects(value: str) -> list[dict]:
             keys = list(line_keys(value, shortest))
