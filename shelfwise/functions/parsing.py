@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A quantity is an integer, optionally written with a trailing ".0", ".00", ...
-QUANTITY_PATTERN = r"^-?[0-9]+(\.0+)?$"
+QUANTITY_PATTERN = r"^-?[0-9]+(\.0+)?\z"
 # A price is a plain decimal number such as 105.23, 12 or .5.
-PRICE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PRICE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # DateCreated stamps use the 12-hour clock: M/d/yyyy h:mm:ss a, e.g. 8/2/2024 9:00:00 PM.
 STAMP_FORMAT = "M/d/yyyy h:mm:ss a"
 
@@ -53,5 +53,16 @@ def parse_stamp(text: str | Column) -> Column:
 
 
 def format_stamp(stamp: str | Column) -> Column:
-    """Inverse of :func:`parse_stamp`: ``7/1/2024 9:00:00 PM``; NULL stays NULL."""
-    return F.date_format(_col(stamp), STAMP_FORMAT)
+    """Inverse of :func:`parse_stamp`: ``7/1/2024 9:00:00 PM``; NULL stays NULL.
+
+    The text is put together from the stamp's own fields, so no session zone
+    can move a wall-clock time.
+    """
+    t = _col(stamp)
+
+    def two_digits(part: Column) -> Column:
+        return F.lpad(part.cast("string"), 2, "0")
+
+    day = F.concat_ws("/", F.month(t), F.dayofmonth(t), F.year(t))
+    time = F.concat_ws(":", (F.hour(t) + 11) % 12 + 1, two_digits(F.minute(t)), two_digits(F.second(t)))
+    return F.when(t.isNotNull(), F.concat_ws(" ", day, time, F.when(F.hour(t) < 12, "AM").otherwise("PM")))

@@ -16,7 +16,7 @@ they add no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -127,6 +127,7 @@ def rank_across_tasks(
     group: Sequence[str],
     order: Sequence[str],
     descending: Sequence[bool],
+    store: Callable[[DataFrame], DataFrame],
     out: str = "rank",
     partitions: int | None = None,
 ) -> DataFrame:
@@ -137,6 +138,10 @@ def rank_across_tasks(
     index within its partition, shifted by the group's rows in earlier
     partitions; those offsets come from a per-(partition, group) count, one
     row per partition and group. ``order`` must make rows unique per group.
+
+    ``store`` writes the placed rows as a table and reads them back: both the
+    count and the ranking need the same partitions, and range bounds are
+    sampled anew each time a plan runs.
     """
     keys = [F.col(c).desc() if d else F.col(c).asc() for c, d in zip(order, descending)]
     sort_keys = [F.col(g).asc() for g in group] + keys
@@ -150,6 +155,7 @@ def rank_across_tasks(
         .withColumn("_pid", F.shiftright("_mid", 33))
         .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(mask)))
     )
+    placed = store(placed)
     stats = placed.groupBy("_pid", *group).agg(F.min("_idx").alias("_first"), F.count("*").alias("_cnt"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")

@@ -54,25 +54,6 @@ def collapse_repeats(lines: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def spread_lines(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-spread lines on ``keys`` when their scan arrives in fewer splits than there are cores.
-
-    A large input already scans in many splits and is returned as it is; a
-    single unsplittable file would otherwise be parsed and collapsed by one
-    task. The spread uses the grouping keys of the collapse, so it adds no
-    second exchange.
-    """
-    try:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        splits = rows.rdd.getNumPartitions()
-    except (AttributeError, NotImplementedError, RuntimeError):
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return rows
-    if splits >= cores:
-        return rows
-    return rows.repartition(cores, *keys)
-
-
 def observations_from(counted: DataFrame, rows: DataFrame) -> DataFrame:
     """Observations of the lines of ``counted`` deliveries (which carry ``snapshot``).
 
@@ -81,8 +62,7 @@ def observations_from(counted: DataFrame, rows: DataFrame) -> DataFrame:
     ``(file_id, part_number)``.
     """
     keys = counted.select("file_id", "location_code", "file_name", "snapshot")
-    lines = spread_lines(rows, ["file_id", "part_number"])
-    lines = lines.where(F.col("part_number").isNotNull()).join(keys.select("file_id"), "file_id", "left_semi")
+    lines = rows.where(F.col("part_number").isNotNull()).join(keys.select("file_id"), "file_id", "left_semi")
     collapsed = collapse_repeats(parse_lines(lines), ["file_id", "part_number"])
     return collapsed.join(keys, "file_id").select(*OBSERVATION_COLUMNS)
 

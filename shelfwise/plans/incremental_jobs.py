@@ -31,27 +31,30 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def build_series_by_appends(
-    spark: SparkSession, obs: DataFrame, counts: DataFrame, work: str, max_steps: int | None = None
+    spark: SparkSession, obs: DataFrame, counts: DataFrame, work: str
 ) -> DataFrame:
     """Series built by one inner-join append per snapshot, steps kept below ``work``.
 
     ``obs`` are observations and ``counts`` gives each location's number of
     snapshots. A location takes part in steps ``1 .. n_snapshots``; after
-    its last step its series stay as they are. Steps already written below
-    ``work`` are not run again. ``max_steps`` stops early (a partial build).
+    its last step its series stay as they are. The observations are stored
+    below ``work`` first, one folder per snapshot, so each step reads its own
+    snapshot only. What a stopped build has finished there is not run again,
+    and what it left half-written is replaced.
     """
     last = counts.agg(F.max("n_snapshots")).first()[0] or 0
-    if max_steps is not None:
-        last = min(last, max_steps)
+    stored = f"{work.rstrip('/')}/observations"
+    if last and not _exists(spark, f"{stored}/_SUCCESS"):
+        obs.write.mode("overwrite").partitionBy("snapshot").parquet(stored)
 
     def step_path(k: int) -> str:
         return f"{work.rstrip('/')}/step={k:05d}"
 
-    done = 0
+    schema, done = obs.schema, 0
     while done < last and _exists(spark, f"{step_path(done + 1)}/_SUCCESS"):
         done += 1
     for k in range(done + 1, last + 1):
-        point = obs.where(F.col("snapshot") == k).select(
+        point = spark.read.schema(schema).parquet(stored).where(F.col("snapshot") == k).select(
             *SERIES_KEY, *[F.array(F.col(src)).alias(f"_new_{dst}") for dst, src in SERIES_ARRAYS.items()]
         )
         if k == 1:
@@ -65,7 +68,7 @@ def build_series_by_appends(
             )
             finished = previous.join(active, "location_code", "left_anti")
             step = grown.unionByName(finished)
-        step.write.parquet(step_path(k))
+        step.write.mode("overwrite").parquet(step_path(k))
     result = spark.read.parquet(step_path(last)) if last else None
     if result is None:
         return obs.limit(0).select(*SERIES_KEY)
@@ -74,9 +77,12 @@ def build_series_by_appends(
     )
 
 
-def series_build_by_appends(spark: SparkSession, base: str) -> DataFrame:
-    """Each location's complete series built one snapshot at a time, every step stored."""
+def series_build_by_appends(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Each location's complete series built one snapshot at a time, every step stored.
+
+    Give the ``work`` folder of a stopped build to resume it.
+    """
     inputs = SnapshotInputs(spark, base)
     return build_series_by_appends(
-        spark, inputs.observations, inputs.counts, fresh_folder(spark, "series_by_appends")
+        spark, inputs.observations, inputs.counts, work or fresh_folder(spark, "series_by_appends")
     )

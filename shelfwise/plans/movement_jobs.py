@@ -86,7 +86,8 @@ def sales_ranking(spark: SparkSession, base: str) -> DataFrame:
     """Every complete part with its gap-free place by units sold within its location."""
     movement = complete_movement(SnapshotInputs(spark, base)).select(*MOVEMENT_COLUMNS)
     ranked = rank_across_tasks(
-        movement, ["location_code"], ["sale", "part_number"], [True, False], out="sale_rank"
+        movement, ["location_code"], ["sale", "part_number"], [True, False],
+        store=lambda placed: store_table(placed, fresh_folder(spark, "sales_ranking")), out="sale_rank",
     )
     return ranked.select(
         "location_code", "part_number", "sale_rank", "sale", "replenish", "percentage_sale"
@@ -106,9 +107,9 @@ def top_sellers(spark: SparkSession, base: str) -> DataFrame:
 
 def top_seller_levels(spark: SparkSession, base: str) -> DataFrame:
     """Level history of each location's ten best-selling complete parts."""
-    inputs = SnapshotInputs(spark, base)
-    top = top_sellers_of(complete_movement(inputs)).select(*SERIES_KEY, "sale_rank")
-    chosen = inputs.complete.join(F.broadcast(top), SERIES_KEY)
+    sold = with_movement(SnapshotInputs(spark, base).complete)
+    levels = sold.select(*SERIES_KEY, "sale", "snapshots", "quantities")
+    chosen = rank_in_group(levels, ["location_code"], by_sales(), out="sale_rank", limit=TOP_K)
     points = unpack_series(
         chosen,
         [*SERIES_KEY, "sale_rank"],

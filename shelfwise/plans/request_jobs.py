@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators.series import SERIES_KEY, lookup_series, unpack_series
+from shelfwise.operators.observations import observations_from
+from shelfwise.operators.series import SERIES_KEY, complete_series, lookup_series, unpack_series
 from shelfwise.operators.trend import (
     DEFAULT_FIT_ORDER,
     DEFAULT_SAVGOL_ORDER,
@@ -68,11 +69,18 @@ def _kept_positions(series: DataFrame, arrays: list[str]) -> DataFrame:
     ).withColumn("n", F.size(arrays[0]).cast("int"))
 
 
+def requested_series(spark: SparkSession, base: str, requests: DataFrame) -> DataFrame:
+    """Complete series of the requested part numbers; lines of other parts are dropped before anything is packed."""
+    inputs = SnapshotInputs(spark, base)
+    lines = inputs.rows.join(requests.select("part_number").distinct(), "part_number", "left_semi")
+    return complete_series(observations_from(inputs.counted, lines), inputs.counts)
+
+
 def requested_trend_rows(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """Resolved requests and, for valid ones, their matching series with trend arrays."""
     requests = resolve_requests(tables.read_table(spark, base, tables.ANALYSIS_REQUESTS))
     valid = requests.where("valid")
-    matched = lookup_series(SnapshotInputs(spark, base).complete, valid.select("request_id", "location_code", "part_number"))
+    matched = lookup_series(requested_series(spark, base, valid), valid.select("request_id", "location_code", "part_number"))
     params = valid.select("request_id", "window_size", "savgol_order", "fit_order", "start_pos", "end_pos")
     matched = _kept_positions(matched.join(params, "request_id"), ["snapshots", "quantities"])
     trend = with_trend(
@@ -87,22 +95,18 @@ def requested_trend_rows(spark: SparkSession, base: str) -> tuple[DataFrame, Dat
 def requested_trends(spark: SparkSession, base: str) -> DataFrame:
     """Trend rates per request and matching series, or one row saying why there are none."""
     requests, trend = requested_trend_rows(spark, base)
-    ok = trend.select(
-        "request_id", *SERIES_KEY, F.lit("ok").alias("status"), "window_size", "savgol_order", "fit_order", "n", *RATE_COLUMNS
+    found = trend.select(
+        "request_id", F.col("location_code").alias("_location"), F.col("part_number").alias("_part"), "n", *RATE_COLUMNS
     )
-    answered = ok.select("request_id").distinct()
-    unmatched = requests.join(answered, "request_id", "left_anti").select(
-        "request_id",
-        "location_code",
-        "part_number",
-        F.when(F.col("valid"), F.lit("no_series")).otherwise(F.lit("invalid")).alias("status"),
-        "window_size",
-        "savgol_order",
-        "fit_order",
-        F.lit(None).cast("int").alias("n"),
-        *[F.lit(None).cast("double").alias(c) for c in RATE_COLUMNS],
+    status = F.when(~F.col("valid"), "invalid").when(F.col("n").isNull(), "no_series").otherwise("ok")
+    answered = requests.join(found, "request_id", "left").withColumns(
+        {
+            "status": status,
+            "location_code": F.coalesce("_location", "location_code"),
+            "part_number": F.coalesce("_part", "part_number"),
+        }
     )
-    return ok.unionByName(unmatched).select(*TREND_OUTPUT)
+    return answered.select(*TREND_OUTPUT)
 
 
 def requested_curves(spark: SparkSession, base: str) -> DataFrame:
@@ -119,7 +123,7 @@ def part_lookup(spark: SparkSession, base: str) -> DataFrame:
     requests = tables.read_table(spark, base, tables.ANALYSIS_REQUESTS).select(
         "request_id", "location_code", "part_number"
     )
-    matched = lookup_series(SnapshotInputs(spark, base).complete, requests)
+    matched = lookup_series(requested_series(spark, base, requests), requests)
     points = unpack_series(
         matched,
         ["request_id", *SERIES_KEY],

@@ -174,16 +174,14 @@ def part_health_report(spark: SparkSession, base: str) -> DataFrame:
 
 def top_sellers_trend(spark: SparkSession, base: str) -> DataFrame:
     """Trend rates of each location's ten best-selling complete parts."""
-    series = SnapshotInputs(spark, base).complete
-    full = with_trend(with_movement(series)).select(*SERIES_KEY, "sale", *RATE_COLUMNS)
     top = rank_in_group(
-        full,
+        with_movement(SnapshotInputs(spark, base).complete),
         ["location_code"],
         [F.col("sale").desc(), F.col("part_number").asc()],
         out="sale_rank",
         limit=TOP_K,
     )
-    return top.select("location_code", "sale_rank", "part_number", "sale", *RATE_COLUMNS)
+    return with_trend(top).select("location_code", "sale_rank", "part_number", "sale", *RATE_COLUMNS)
 
 
 def fast_decliners(spark: SparkSession, base: str) -> DataFrame:

@@ -70,7 +70,7 @@ def test_top_ten_and_full_ranking(series):
     order = [F.col("sale").desc(), F.col("key").asc()]
     top = rank_in_group(movement, ["group"], order, out="rank", limit=10).orderBy("rank").collect()
     assert [r.key for r in top] == [k for k, *_ in GOLDEN[:10]]
-    spread = rank_across_tasks(movement, ["group"], ["sale", "key"], [True, False], out="rank", partitions=4)
+    spread = rank_across_tasks(movement, ["group"], ["sale", "key"], [True, False], lambda df: df.checkpoint(), out="rank", partitions=4)
     ranks = {r.key: r.rank for r in spread.collect()}
     expected = sorted(GOLDEN, key=lambda g: (-g[2], g[0]))
     assert ranks == {g[0]: i + 1 for i, g in enumerate(expected)}
