@@ -22,7 +22,6 @@ Two texts at the threshold share a bucket with a probability above 0.99999.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -112,12 +111,12 @@ def full_sets(docs: DataFrame, id_column: str, text: str) -> DataFrame:
 
 
 def confirmed(edges: DataFrame, sets: DataFrame) -> DataFrame:
-    """The edges (a, b) whose full sets share enough of their union."""
+    """The edges (a, b, ...) whose full sets share enough of their union."""
     left, right = sets.toDF("a", "sa"), sets.toDF("b", "sb")
     both = edges.join(left, "a").join(right, "b")
     shared = F.size(F.array_intersect("sa", "sb"))
     union = F.size("sa") + F.size("sb") - shared
-    return both.where(100 * shared >= SIMILARITY_PERCENT * union).select("a", "b")
+    return both.where(100 * shared >= SIMILARITY_PERCENT * union).select(*edges.columns)
 
 
 def near_duplicate_links(members: DataFrame, sets: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
@@ -127,7 +126,6 @@ def near_duplicate_links(members: DataFrame, sets: DataFrame, store: Callable[[D
     members are all in one group are done; from the others the centre
     leaves. Rounds go on while they find links.
     """
-    links: list[DataFrame] = []
     groups = members.select("id", F.col("id").alias("component")).limit(0)
     while True:
         named = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -137,12 +135,14 @@ def near_duplicate_links(members: DataFrame, sets: DataFrame, store: Callable[[D
             F.min("component").alias("low"), F.max("component").alias("high"),
         )
         around = named.join(stars.where("low < high"), "bucket").where("id != a")
-        edges = around.where("component != of").select("a", F.col("id").alias("b")).distinct()
-        found = store(confirmed(edges, sets), "links")
+        edges = around.where("component != of").select("a", F.col("id").alias("b"), "of", "component").distinct()
+        found = store(confirmed(edges, sets).select(F.col("of").alias("a"), F.col("component").alias("b")), "links")
         if found.isEmpty():
             return groups
-        links.append(found)
-        groups = connected_components(reduce(DataFrame.union, links), store)
+        # Only whole groups are joined here, so a later round handles a graph of its new links alone.
+        joined = connected_components(found, store)
+        moved = groups.join(joined.toDF("component", "to"), "component", "left")
+        groups = store(moved.select("id", F.coalesce("to", "component").alias("component")).union(joined), "groups")
         members = around.select("bucket", "id")
 
 
