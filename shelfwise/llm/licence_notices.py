@@ -148,8 +148,9 @@ def with_licence_notices(
     """Per row: the ``keep`` columns and ``notices``, an array of (line, family, probability, confirmed).
 
     ``line`` counts from 0. Only lines that are likelier a licence notice
-    than unknown text are listed; ``confirmed`` says that at least half of the line's terms and the
-    template's meet. NULL and empty texts have none.
+    than unknown text are listed; ``confirmed`` says that at least half of the
+    line's terms stand in one of the family's notices. NULL and empty texts
+    have none.
     """
     telling = F.array(*[F.lit(t) for t in model.terms])
     weights = F.map_from_arrays(telling, F.array(*[numbers(w) for w in model.weights]))

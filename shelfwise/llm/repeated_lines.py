@@ -14,7 +14,7 @@ lines are suspected and shuffled; the result stays exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
