@@ -253,6 +253,54 @@ def smooth(levels: Column, matrix: Column, window: IntLike) -> Column:
     return let(matrix, lambda m: F.transform(_indices(n), lambda x: at_with(m, x)))
 
 
+def fit_at_points(xs: Column, levels: Column, order: int) -> Column:
+    """Least-squares polynomial over any distinct positions: struct of ``fitted`` and ``slope`` at each.
+
+    The orthogonal polynomials of unevenly spaced positions follow the same
+    recurrence as the even ones, with a shift ``a[k]`` and a factor ``b[k]``
+    taken from sums over the positions. Needs more than ``order`` positions.
+    """
+    positions = _indices(F.size(xs))
+
+    def total(term) -> Column:
+        return F.aggregate(positions, F.lit(0.0), lambda acc, i: acc + term(i))
+
+    def each(value) -> Column:
+        return F.transform(positions, value)
+
+    def step(acc: Column, _: Column) -> Column:
+        p, q = acc["p"], acc["q"]
+        sums = F.struct(
+            total(lambda i: p[i] * p[i]).alias("norm"),
+            total(lambda i: xs[i] * p[i] * p[i]).alias("moment"),
+            total(lambda i: levels[i] * p[i]).alias("product"),
+        )
+
+        def advance(s: Column) -> Column:
+            shift, factor, weight = s["moment"] / s["norm"], s["norm"] / acc["norm"], s["product"] / s["norm"]
+            return F.struct(
+                each(lambda i: (xs[i] - shift) * p[i] - factor * acc["p_before"][i]).alias("p"),
+                each(lambda i: p[i] + (xs[i] - shift) * q[i] - factor * acc["q_before"][i]).alias("q"),
+                p.alias("p_before"),
+                q.alias("q_before"),
+                s["norm"].alias("norm"),
+                each(lambda i: acc["fitted"][i] + weight * p[i]).alias("fitted"),
+                each(lambda i: acc["slope"][i] + weight * q[i]).alias("slope"),
+            )
+
+        return let(sums, advance)
+
+    zeros, ones = each(lambda i: F.lit(0.0)), each(lambda i: F.lit(1.0))
+    names = {"p": ones, "q": zeros, "p_before": zeros, "q_before": zeros, "norm": F.lit(1.0), "fitted": zeros, "slope": zeros}
+    start = F.struct(*[value.alias(name) for name, value in names.items()])
+    return F.aggregate(
+        F.sequence(F.lit(0), F.lit(order)),
+        start,
+        step,
+        lambda acc: F.struct(acc["fitted"].alias("fitted"), acc["slope"].alias("slope")),
+    )
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once.
 

@@ -48,15 +48,20 @@ def pack_series(
     )
 
 
-def complete_series(obs: DataFrame, counts: DataFrame, fields: Mapping[str, str] = SNAPSHOT_FIELDS) -> DataFrame:
-    """Packed series of the keys present in every snapshot of their location.
+def complete_series(
+    obs: DataFrame,
+    counts: DataFrame,
+    fields: Mapping[str, str] = SNAPSHOT_FIELDS,
+    group: Sequence[str] = ("location_code",),
+) -> DataFrame:
+    """Packed series of the parts present in every snapshot of their location (or other ``group``).
 
-    ``counts`` gives ``location_code, n_snapshots`` and must count empty
-    files, so a location with an empty snapshot has no complete series.
+    ``counts`` gives the group's columns and ``n_snapshots`` and must count
+    empty files, so a location with an empty snapshot has no complete series.
     """
-    packed = pack_series(obs, SERIES_KEY, ["snapshot"], fields)
+    packed = pack_series(obs, [*group, "part_number"], ["snapshot"], fields)
     return (
-        packed.join(counts, "location_code")
+        packed.join(counts, list(group))
         .where(F.col("n") == F.col("n_snapshots"))
         .drop("n_snapshots")
     )
@@ -88,6 +93,14 @@ def unpack_series(
     )
 
 
+def dated_points() -> Column:
+    """A packed series' points ``{at, s, q}`` ordered by recorded time, then snapshot; undated ones are left out."""
+    points = F.arrays_zip(
+        F.col("observed_ats").alias("at"), F.col("snapshots").alias("s"), F.col("quantities").alias("q")
+    )
+    return F.sort_array(F.filter(points, lambda p: p["at"].isNotNull()))
+
+
 def null_filled(values: Column, n: Column, element_type: str = "double") -> Column:
     """``values``, or ``n`` NULLs when the array itself is NULL (keeps rows in a zip)."""
     return F.coalesce(values, F.array_repeat(F.lit(None).cast(element_type), n))

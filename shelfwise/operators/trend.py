@@ -138,3 +138,32 @@ def with_smoothing(
     y = poly.smooth(q, poly.smoothing_matrix(window, order), window)
     return series.withColumn("smoothed", F.when(ok, y))
 
+
+def dated_rates(
+    xs: Column, levels: Column, window: int = DEFAULT_WINDOW, savgol_order: int = DEFAULT_SAVGOL_ORDER,
+    fit_order: int = DEFAULT_FIT_ORDER,
+) -> Column:
+    """Struct of the three rates for levels at ascending positions ``xs`` of any spacing.
+
+    The same steps as :func:`trend_struct`, with every polynomial fitted to
+    the positions given; NULL for a NULL level or fewer than ``window`` points.
+    """
+    check_parameters(window, savgol_order, fit_order)
+    n = F.size(xs)
+    half = window // 2
+
+    def smoothed(x: Column, i: Column) -> Column:
+        start = F.least(F.greatest(i - half, F.lit(0)), n - window)
+        local = poly.fit_at_points(F.slice(xs, start + 1, window), F.slice(levels, start + 1, window), savgol_order)
+        return local["fitted"][i - start]
+
+    def rates(slope: Column) -> Column:
+        parts = {"positive_rate": lambda s: F.greatest(s, F.lit(0.0)), "negative_rate": lambda s: F.least(s, F.lit(0.0)),
+                 "mean_rate": lambda s: s}
+        return F.struct(
+            *[(F.aggregate(slope, F.lit(0.0), lambda a, s: a + part(s)) / n).alias(name) for name, part in parts.items()]
+        )
+
+    ok = (n >= F.lit(max(window, fit_order + 1))) & ~F.exists(levels, lambda v: v.isNull())
+    slopes = poly.let(F.transform(xs, smoothed), lambda y: poly.fit_at_points(xs, y, fit_order)["slope"])
+    return F.when(ok, poly.let(slopes, rates))

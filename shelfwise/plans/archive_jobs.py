@@ -6,11 +6,11 @@ repeated rows count once; rows of one key that differ are each kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import format_stamp
-from shelfwise.operators.movement import with_movement
+from shelfwise.operators.movement import units_sold, with_movement
 from shelfwise.operators.series import SERIES_KEY, append_series, unpack_series
 from shelfwise.plans.common import SnapshotInputs, fresh_folder, store_table
 from shelfwise.sources import tables
@@ -95,3 +95,28 @@ def archive_and_current_movement(spark: SparkSession, base: str) -> DataFrame:
         "replenish",
         "percentage_sale",
     )
+
+
+def sales_pace_change(spark: SparkSession, base: str) -> DataFrame:
+    """Units sold per step in the current period against the archived weeks, per archived complete part."""
+
+    def pace(sale: str, levels: str) -> Column:
+        steps = F.size(levels) - 1
+        return F.when(steps >= 1, F.col(sale) / steps)
+
+    current = SnapshotInputs(spark, base).complete.select(*SERIES_KEY, F.col("quantities").alias("current"))
+    archived = distinct_archive(spark, base).select(*SERIES_KEY, F.col("quantities").alias("archived"))
+    both = archived.join(current, SERIES_KEY).select(
+        *SERIES_KEY,
+        "archived",
+        "current",
+        F.coalesce(units_sold(F.col("archived")), F.lit(0)).alias("archive_sale"),
+        units_sold(F.col("current")).alias("current_sale"),
+    )
+    return both.select(
+        *SERIES_KEY,
+        "archive_sale",
+        "current_sale",
+        pace("archive_sale", "archived").alias("archive_pace"),
+        pace("current_sale", "current").alias("current_pace"),
+    ).withColumn("pace_change", F.col("current_pace") - F.col("archive_pace"))

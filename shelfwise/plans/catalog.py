@@ -41,6 +41,9 @@ JOBS: dict[str, Job] = {
     "level_deltas": movement_jobs.level_deltas,
     "available_parts_movement": movement_jobs.available_parts_movement,
     "date_ordered_movement": movement_jobs.date_ordered_movement,
+    "location_movement_by_week": movement_jobs.location_movement_by_week,
+    "sales_value_report": movement_jobs.sales_value_report,
+    "stock_cover_report": movement_jobs.stock_cover_report,
     "location_sell_through_summary": movement_jobs.location_sell_through_summary,
     "region_sell_through_summary": movement_jobs.region_sell_through_summary,
     "part_network_movement": movement_jobs.part_network_movement,
@@ -50,6 +53,7 @@ JOBS: dict[str, Job] = {
     "rate_of_change_window21": trend_jobs.rate_of_change_window21,
     "rate_of_change_window5_order2": trend_jobs.rate_of_change_window5_order2,
     "unsmoothed_rate_of_change": trend_jobs.unsmoothed_rate_of_change,
+    "trend_rates_by_date_axis": trend_jobs.trend_rates_by_date_axis,
     "subset_rate_of_change": trend_jobs.subset_rate_of_change,
     "trend_curves_all_parts": trend_jobs.trend_curves_all_parts,
     "sampled_trend_curves": trend_jobs.sampled_trend_curves,
@@ -67,6 +71,7 @@ JOBS: dict[str, Job] = {
     "series_unpack": archive_jobs.series_unpack,
     "series_incremental_append": archive_jobs.series_incremental_append,
     "archive_and_current_movement": archive_jobs.archive_and_current_movement,
+    "sales_pace_change": archive_jobs.sales_pace_change,
     "lineitem_yearly_sales_report": standin_jobs.lineitem_yearly_sales_report,
     "lineitem_top_sellers": standin_jobs.lineitem_top_sellers,
     "lineitem_yearly_series": standin_jobs.lineitem_yearly_series,

@@ -7,6 +7,8 @@ derived from the packed complete series in one stage after its shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from shelfwise.operators.movement import (
 from shelfwise.operators.series import (
     SERIES_KEY,
     available_series,
+    dated_points,
+    level_steps,
     pack_series,
     unpack_series,
     with_deltas,
@@ -54,10 +58,10 @@ def movement_summary(spark: SparkSession, base: str) -> DataFrame:
     return complete_movement(SnapshotInputs(spark, base)).select(*MOVEMENT_COLUMNS)
 
 
-def sales_report(movement: DataFrame) -> DataFrame:
+def sales_report(movement: DataFrame, group: Sequence[str] = ("location_code",)) -> DataFrame:
     """Complete parts that sold, under the report's column names."""
     return with_sales(movement, 1).select(
-        "location_code",
+        *group,
         F.col("part_number").alias("PartNumber"),
         F.col("sale").alias("Sale"),
         F.col("replenish").alias("Replenish"),
@@ -189,6 +193,55 @@ def date_ordered_movement(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def location_movement_by_week(spark: SparkSession, base: str) -> DataFrame:
+    """Units sold and replenished per location and calendar week of the later observation.
+
+    Each series' points are ordered by recorded time; a step that spans
+    several weeks belongs to the week it ends in.
+    """
+    series = SnapshotInputs(spark, base).complete.select(*SERIES_KEY, dated_points().alias("points"))
+    steps = with_deltas(series.select(*SERIES_KEY, "points.at", "points.q"), levels="q")
+    points = unpack_series(steps, ["location_code"], {"at": "at", "delta": "deltas"})
+    return points.groupBy("location_code", F.trunc("at", "week").alias("week_start")).agg(
+        F.coalesce(F.sum(F.greatest(-F.col("delta"), F.lit(0))), F.lit(0)).alias("sale"),
+        F.coalesce(F.sum(F.greatest(F.col("delta"), F.lit(0))), F.lit(0)).alias("replenish"),
+    )
+
+
+def sales_value_report(spark: SparkSession, base: str) -> DataFrame:
+    """Units sold by every complete part, valued at the price listed before each drop."""
+    sold = with_sales(complete_movement(SnapshotInputs(spark, base)))
+    drops = F.transform(
+        level_steps(F.col("quantities")),
+        lambda step, i: F.struct(F.greatest(-step, F.lit(0)).alias("units"), F.col("prices")[i].alias("price")),
+    )
+    value = F.aggregate("drops", F.lit(0.0), lambda a, d: a + F.coalesce(d["units"] * d["price"], F.lit(0.0)))
+    unpriced = F.aggregate(
+        F.filter("drops", lambda d: d["price"].isNull() & d["units"].isNotNull()),
+        F.lit(0).cast("bigint"),
+        lambda a, d: a + d["units"],
+    )
+    return sold.withColumn("drops", drops).select(
+        *SERIES_KEY, "sale", unpriced.alias("unpriced_units"), value.alias("sales_value")
+    )
+
+
+def stock_cover_report(spark: SparkSession, base: str) -> DataFrame:
+    """How many more snapshots each complete part's stock lasts at the pace it sold."""
+    left, pace = F.col("closing_quantity"), F.col("units_per_snapshot")
+    cover = F.when(left <= 0, F.lit(0.0)).when(pace > 0, left / pace)
+    return (
+        complete_movement(SnapshotInputs(spark, base))
+        .select(
+            *SERIES_KEY,
+            F.col("last_level").alias("closing_quantity"),
+            "sale",
+            F.when(F.col("n") > 1, F.col("sale") / (F.col("n") - 1)).alias("units_per_snapshot"),
+        )
+        .withColumn("snapshots_left", cover)
+    )
+
+
 def location_summary(inputs: SnapshotInputs) -> DataFrame:
     return sell_through_rollup(complete_movement(inputs), ["location_code"])
 

@@ -8,16 +8,17 @@ its trend values in the following projection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.polynomials import derivative_coefficients as differentiate
 from shelfwise.operators.movement import rank_in_group, with_movement, with_volatility
-from shelfwise.operators.series import SERIES_KEY, null_filled, slice_positions, unpack_series
+from shelfwise.operators.series import SERIES_KEY, dated_points, null_filled, slice_positions, unpack_series
 from shelfwise.operators.trend import (
     DEFAULT_FIT_ORDER,
     DEFAULT_WINDOW,
     RATE_COLUMNS,
+    dated_rates,
     with_smoothing,
     with_trend,
 )
@@ -59,6 +60,33 @@ def subset_rate_of_change(spark: SparkSession, base: str) -> DataFrame:
     return rates_of(series)
 
 
+def last_of_each_day(points: Column) -> Column:
+    """Points ordered by ``at`` without those that a later one of the same calendar date follows."""
+    return F.filter(
+        points,
+        lambda p, i: F.coalesce(F.get(points, i + 1)["at"].cast("date") != p["at"].cast("date"), F.lit(True)),
+    )
+
+
+def trend_rates_by_date_axis(spark: SparkSession, base: str) -> DataFrame:
+    """Trend rates per day of every complete series, so that days without a file count.
+
+    Of several observations of one calendar date the latest is kept; a
+    point's position is its days since the first.
+    """
+    series = SnapshotInputs(spark, base).complete.select(*SERIES_KEY, dated_points().alias("points"))
+    daily = series.withColumn("points", last_of_each_day(F.col("points")))
+    days = F.transform("points.at", lambda at: F.date_diff(at, F.col("points")[0]["at"]).cast("double"))
+    placed = daily.select(
+        *SERIES_KEY,
+        F.size("points").cast("int").alias("n"),
+        days.alias("days"),
+        F.transform("points.q", lambda q: q.cast("double")).alias("levels"),
+    )
+    rates = placed.withColumn("rates", dated_rates(F.col("days"), F.col("levels")))
+    return rates.select(*SERIES_KEY, "n", "rates.*")
+
+
 def curve_points(trend: DataFrame, keys: list[str], extra: dict[str, str] | None = None) -> DataFrame:
     """One row per point of trend arrays: x, snapshot, quantity, smoothed, fitted, slope."""
     n = F.size("quantities")

@@ -13,6 +13,8 @@ bounded by the number of files a location delivered.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,6 @@ from shelfwise.functions.parsing import parse_quantity
 USUAL_HEADER = "PartNumber|Warehouse|CustomerPrice|QuantityAvailable|DateCreated"
 
 
-
 def _latest_first() -> Window:
     return Window.partitionBy("location_code", "file_name").orderBy(
         F.col("delivered_at").desc(), F.col("file_id").desc()
@@ -36,9 +37,9 @@ def mark_superseded(files: DataFrame) -> DataFrame:
     )
 
 
-def number_snapshots(counted: DataFrame) -> DataFrame:
-    """Add ``snapshot``: position of ``file_name`` among the location's names, from 1."""
-    by_name = Window.partitionBy("location_code").orderBy("file_name")
+def number_snapshots(counted: DataFrame, group: Sequence[str] = ("location_code",)) -> DataFrame:
+    """Add ``snapshot``: position of ``file_name`` among the names of its group, from 1."""
+    by_name = Window.partitionBy(*group).orderBy("file_name")
     return counted.withColumn("snapshot", F.row_number().over(by_name).cast("int"))
 
 
@@ -64,9 +65,9 @@ def counted_deliveries(files: DataFrame) -> DataFrame:
     return marked.where("_first").drop("_first")
 
 
-def snapshot_counts(counted: DataFrame) -> DataFrame:
-    """Number of snapshots per location: ``location_code, n_snapshots``."""
-    return counted.groupBy("location_code").agg(F.count("*").cast("int").alias("n_snapshots"))
+def snapshot_counts(counted: DataFrame, group: Sequence[str] = ("location_code",)) -> DataFrame:
+    """Number of snapshots per location (or other ``group``): its columns and ``n_snapshots``."""
+    return counted.groupBy(*group).agg(F.count("*").cast("int").alias("n_snapshots"))
 
 
 def line_counts(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from shelfwise.functions.parsing import format_stamp, parse_price, parse_quantit
 from shelfwise.operators.movement import rank_across_tasks
 from shelfwise.plans.common import store_table
 from shelfwise.plans.incremental_jobs import build_series_by_appends
-from shelfwise.sources.files import list_snapshot_files, read_snapshot_folders
+from shelfwise.sources.files import read_snapshot_folders, scan_snapshot_folders
 from shelfwise.streaming.deliveries import LANDING_SCHEMA, run_delivery_stream
 from shelfwise.streaming.store import ObservationStore
 
@@ -67,7 +67,7 @@ def test_only_files_directly_in_a_folder_count(spark, tmp_path):
     (tmp_path / "L1" / "1.csv").write_text(text)
     (tmp_path / "L1" / "old" / "0.csv").write_text(text)
     (tmp_path / "L1" / "2.csv").write_text("")
-    files = {(r.location_code, r.file_name, r.header) for r in list_snapshot_files(spark, str(tmp_path)).collect()}
+    files = {(r.location_code, r.file_name, r.header) for r in scan_snapshot_folders(spark, str(tmp_path))[0].collect()}
     assert files == {("L1", "1.csv", "PartNumber|QuantityAvailable"), ("L1", "2.csv", None)}
     assert [(r.location_code, r.file_name) for r in read_snapshot_folders(spark, str(tmp_path)).collect()] == [("L1", "1.csv")]
 
