@@ -11,9 +11,9 @@ texts form groups. The steps, each small next to the texts:
 2. Texts with equal sets collapse into their smallest id, so a thousand
    copies cost no more than one.
 3. In each bucket only edges from the smallest id to the others are proposed:
-   a star, not all pairs. Shared stars of several bands are the same edges.
+   a star, not all pairs. Equal edges of several bands count once.
 4. Full sets, made again from the proposed texts only, confirm each edge.
-5. Stars are drawn anew from the buckets' remaining members while that still
+5. More stars are drawn from the buckets' remaining members while that still
    finds links between separate groups.
 
 Two texts at the threshold share a bucket with a probability above 0.99999.
@@ -26,7 +26,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
@@ -122,28 +122,38 @@ def confirmed(edges: DataFrame, sets: DataFrame) -> DataFrame:
 def near_duplicate_links(members: DataFrame, sets: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Group of every text that is linked with another: ``id`` and ``component``, its smallest id.
 
-    ``members`` has (bucket, id). After each round of stars, buckets whose
-    members are all in one group are done; from the others the centre
-    leaves. Rounds go on while they find links.
+    ``members`` has (bucket, id). Each round draws stars around the smallest
+    ids left in a bucket, twice as many as the round before, and those
+    centres leave it; buckets whose members are all in one group are done.
+    Rounds go on while they find links, so their number grows with the
+    logarithm of the centres tried.
     """
     groups = members.select("id", F.col("id").alias("component")).limit(0)
+    smallest_first = Window.partitionBy("bucket").orderBy("id")
+    centres = 1
     while True:
         named = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
         named = store(named, "members")
-        stars = named.groupBy("bucket").agg(
-            F.min_by("component", "id").alias("of"), F.min("id").alias("a"),
-            F.min("component").alias("low"), F.max("component").alias("high"),
+        spans = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        stars = (
+            named.withColumn("place", F.row_number().over(smallest_first)).where(F.col("place") <= centres)
+            .join(spans.where("low < high"), "bucket")
+            .select("bucket", F.col("id").alias("a"), F.col("component").alias("of"))
         )
-        around = named.join(stars.where("low < high"), "bucket").where("id != a")
-        edges = around.where("component != of").select("a", F.col("id").alias("b"), "of", "component").distinct()
-        found = store(confirmed(edges, sets).select(F.col("of").alias("a"), F.col("component").alias("b")), "links")
+        stars = store(stars, "stars")
+        rays = (F.col("s.bucket") == F.col("m.bucket")) & (F.col("id") > F.col("a")) & (F.col("component") != F.col("of"))
+        edges = named.alias("m").join(stars.alias("s"), rays).select("a", F.col("id").alias("b"), "of", "component")
+        found = confirmed(edges.distinct(), sets).select(F.col("of").alias("a"), F.col("component").alias("b"))
+        found = store(found, "links")
         if found.isEmpty():
             return groups
         # Only whole groups are joined here, so a later round handles a graph of its new links alone.
         joined = connected_components(found, store)
         moved = groups.join(joined.toDF("component", "to"), "component", "left")
         groups = store(moved.select("id", F.coalesce("to", "component").alias("component")).union(joined), "groups")
-        members = around.select("bucket", "id")
+        done = stars.groupBy("bucket").agg(F.max("a").alias("last"))
+        members = named.join(done, "bucket").where("id > last").select("bucket", "id")
+        centres *= 2
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
