@@ -1,69 +1,55 @@
-"""Finding licence notices in texts with a trained paragraph classifier.
+"""Finding licence notices in texts with a trained classifier of short passages.
 
 A softmax regression on single words and word pairs tells the licence
-families and ordinary text apart. It learns from reference notices, whole and
-in parts, against ordinary paragraphs of the corpus, and a temperature fitted
-on paragraphs kept from training makes its probabilities, that of unknown
-text included, mean what they say. A predicted family is confirmed by
-comparing the paragraph with that family's reference notices.
+families and ordinary text apart. It learns from short notices and standard
+licence texts, whole and in parts, against ordinary passages of the corpus, and
+a temperature fitted on passages kept from training makes its probabilities,
+that of unknown text included, mean what they say. A predicted family is
+confirmed by comparing the passage with that family's wording.
+
+A passage is a sentence of a line, or overlapping runs of words of a long one,
+so a notice counts the same alone, inside a paragraph or wrapped over lines.
 
 Scoring is one projection of SQL functions, and nothing is shuffled. Every
-telling term has a telling word, so texts and paragraphs without one are
-ordinary by construction and are not scored.
+telling term has a telling word, so texts and lines without one are ordinary
+by construction and are not scored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.licence_texts import NOTICES, STANDARD_TEXTS
 from shelfwise.llm.texts import documents
 
-#: Short notices that are commonly used to place a work under each family.
-NOTICES = {
-    "apache": (
-        "Licensed under the Apache License, Version 2.0.",
-        "You may not use this file except in compliance with the Apache License.",
-        "Distributed under the Apache License on an as is basis, without warranties or conditions of any kind.",
-    ),
-    "bsd": (
-        "Released under the BSD License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted.",
-        "Redistributions must retain the above copyright notice and this list of conditions.",
-    ),
-    "cc-by": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ),
-    "cc-by-nc": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ),
-    "gpl": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it under the terms of the GNU General Public License.",
-        "Published by the Free Software Foundation, either version 3 of the License, or any later version.",
-    ),
-    "mit": (
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
-        "The software is provided as is, without warranty of any kind, express or implied.",
-    ),
-    "reserved": (
-        "All rights reserved.",
-        "Copyright by the author, all rights reserved.",
-        "No part of this publication may be reproduced without the prior written permission of the publisher.",
-    ),
-}
 FAMILIES = tuple(NOTICES)
 UNKNOWN = "unknown"
 SAMPLE_TEXTS = 1000
 ORDINARY_SHARE = 0.01
 ALIKE = 0.5
+#: Longer sentences are read in runs of ``RUN`` words, each starting ``STEP`` words after the one before.
+RUN, STEP = 24, 12
+#: Share of word pairs that makes a passage hold a notice, or a standard text hold the passage.
+HELD = 0.75
+#: Passages are held against a standard text as if they had at least and at most so many pairs.
+FEWEST, MOST = 4, 12
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is named."""
+    return F.transform(F.array(value), use)[0]
+
+
+def strings(values: Iterable[str]) -> Column:
+    """An array of strings without line breaks, as one literal."""
+    joined = "\n".join(values)
+    return F.split(F.lit(joined), "\n") if joined else F.array().cast("array<string>")
 
 
 def words_of(text: Column) -> Column:
@@ -71,21 +57,39 @@ def words_of(text: Column) -> Column:
     return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
 
 
-def terms_of(text: Column) -> Column:
+def passages_of(line: Column) -> Column:
+    """The words of each sentence, in overlapping runs if it is long."""
+
+    def runs(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - STEP, F.lit(1)), F.lit(STEP))
+        return F.transform(starts, lambda start: F.slice(words, start, RUN))
+
+    sentences = F.split(line, r"(?<=[.!?])\s+")
+    return F.flatten(F.transform(sentences, lambda s: bound(F.filter(words_of(s), lambda w: w != ""), runs)))
+
+
+def terms_of(words: Column) -> Column:
     """Distinct words and pairs of adjacent words."""
-    words = F.filter(words_of(text), lambda w: w != "")
     pairs = F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: F.concat(a, F.lit(" "), b))
     return F.array_distinct(F.concat(words, F.filter(pairs, lambda p: p.isNotNull())))
 
 
+def pairs_in(terms: Iterable[str]) -> frozenset[str]:
+    return frozenset(t for t in terms if " " in t)
+
+
 @dataclass(frozen=True)
 class NoticeModel:
-    """Telling terms, their weight for each family and for unknown text (last), and the weights of no term at all."""
+    """Telling terms, their weight for each family and for unknown text (last), and the weights of no term at all.
+
+    ``templates`` has the terms of each family's notices, ``texts`` the word pairs of its whole wording.
+    """
 
     terms: tuple[str, ...]
     weights: np.ndarray
     base: np.ndarray
-    templates: dict[str, tuple[tuple[str, ...], ...]]
+    templates: dict[str, tuple[frozenset[str], ...]]
+    texts: dict[str, frozenset[str]]
 
 
 def excerpts(notice: str) -> list[str]:
@@ -95,51 +99,76 @@ def excerpts(notice: str) -> list[str]:
     return sorted(parts | {notice})
 
 
+def wrapped(text: str) -> list[str]:
+    """Runs of words as they stand on the lines of a wrapped text, and longer ones."""
+    words = text.split()
+    return [" ".join(words[i : i + n]) for n in (STEP, RUN) for i in range(0, max(len(words) - n // 2, 1), n // 3)]
+
+
 def softmax(scores: np.ndarray) -> np.ndarray:
     raised = np.exp(scores - scores.max(axis=1, keepdims=True))
     return raised / raised.sum(axis=1, keepdims=True)
 
 
 def fit_notices(docs: DataFrame, sample: int = SAMPLE_TEXTS, text: str = "text") -> NoticeModel:
-    """Fit to the notices and to the paragraphs of at most ``sample`` texts, chosen by a hash of the text.
+    """Fit to the known wording and to the passages of at most ``sample`` texts, chosen by a hash of the text.
 
-    Terms that more than ``ORDINARY_SHARE`` of the ordinary paragraphs hold
-    tell nothing and are left out, as are paragraphs alike to a notice.
+    Terms that more than ``ORDINARY_SHARE`` of the ordinary passages hold
+    tell nothing and are left out, as are passages that hold a notice or
+    stand in a standard text.
     """
     spark = docs.sparkSession
-    known = [(part, k) for k, family in enumerate(FAMILIES) for notice in NOTICES[family] for part in excerpts(notice)]
-    given = F.array(*[F.struct(F.lit(part).alias("line"), F.lit(k).alias("family")) for part, k in known])
-    notices = [(set(r[0]), r[1], r[2]) for r in spark.range(1).select(F.inline(given)).select(terms_of(F.col("line")), "family", "line").collect()]
+    short = [(notice, k) for k, family in enumerate(FAMILIES) for notice in NOTICES[family]]
+    long = [(line, k) for k, family in enumerate(FAMILIES) for line in STANDARD_TEXTS[family].strip().split("\n")]
+    known = [(part, k) for notice, k in short for part in excerpts(notice)] + [(part, k) for line, k in long for part in wrapped(line)]
+    lines = [line for line, _ in short + long + known]
+    whole = F.filter(words_of(F.col("line")), lambda w: w != "")
+    given = spark.range(1).select(F.posexplode(strings(lines)).alias("place", "line"))
+    held = [frozenset(r[1]) for r in sorted(given.select("place", terms_of(whole)).collect())]
+    texts = {f: frozenset().union(*[pairs_in(h) for h, (_, k) in zip(held, short + long) if FAMILIES[k] == f]) for f in FAMILIES}
+    templates = {f: tuple(h for h, (_, k) in zip(held, short) if FAMILIES[k] == f) for f in FAMILIES}
+    notices = [(h, k) for h, (_, k) in zip(held[len(short) + len(long) :], known)]
+    every = sorted(frozenset().union(*held))
+
+    def noticed(terms: frozenset[str], size: int, n_pairs: int) -> bool:
+        pairs = pairs_in(terms)
+        return (
+            any(len(pairs & t) >= HELD * min(max(n_pairs, FEWEST), MOST) for t in texts.values())
+            or any(len(terms & t) >= ALIKE * size or len(pairs & t) >= HELD * len(pairs_in(t)) for ts in templates.values() for t in ts)
+        )
+
     chosen = docs.where(F.col(text).isNotNull()).select(text).orderBy(F.xxhash64(text), text).limit(sample)
-    wanted = F.array(*[F.lit(t) for t in sorted(set().union(*[n[0] for n in notices]))])
-    lines = chosen.select(F.explode(F.split(text, "\n", -1)).alias("line")).select(terms_of(F.col("line")).alias("t"))
-    ordinary = [(set(r[0]), r[1]) for r in lines.select(F.array_intersect("t", wanted), F.size("t")).collect()]
-    ordinary = [terms for terms, size in ordinary if len(terms) < ALIKE * size or not size]
-    often = ORDINARY_SHARE * len(ordinary)
-    every = sorted(set().union(*[n[0] for n in notices]))
-    rare = {t for t in every if sum(t in o for o in ordinary) <= often}
+    passages = chosen.select(F.explode(F.split(text, "\n", -1)).alias("line")).select(F.explode(passages_of(F.col("line"))).alias("words"))
+    termed = passages.select(terms_of(F.col("words")).alias("t"))
+    found = termed.select(F.array_intersect("t", strings(every)), F.size("t"), F.size(F.filter("t", lambda t: t.contains(" ")))).collect()
+    ordinary = [terms for terms, size, n_pairs in ((frozenset(r[0]), r[1], r[2]) for r in found) if not terms or not noticed(terms, size, n_pairs)]
+    often = Counter(t for o in ordinary for t in o)
+    rare = {t for t in every if often[t] <= ORDINARY_SHARE * len(ordinary)}
     terms = [t for t in every if t in rare and rare & {*t.split()}]
     place = {t: i for i, t in enumerate(terms)}
-    rows = [(n[0], n[1]) for n in notices] + [(o, len(FAMILIES)) for o in ordinary]
-    features, target = np.zeros((len(rows), len(terms) + 1)), np.zeros((len(rows), len(FAMILIES) + 1))
-    for i, (held, family) in enumerate(rows):
-        features[i, [place[t] for t in held if t in place]] = 1
-        features[i, -1] = target[i, family] = 1
-    kept_out = np.arange(len(rows)) % 5 == 0
-    train, goal = features[~kept_out], target[~kept_out]
-    weights = np.zeros((features.shape[1], target.shape[1]))
+    rows = [(frozenset(place[t] for t in held if t in place), k) for held, k in notices + [(o, len(FAMILIES)) for o in ordinary]]
+
+    def table(rows: list[tuple[frozenset[int], int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Features and family of each distinct row, and how often it stands there."""
+        distinct = Counter(rows)
+        features, target = np.zeros((len(distinct), len(terms) + 1)), np.zeros((len(distinct), len(FAMILIES) + 1))
+        for i, (held, family) in enumerate(distinct):
+            features[i, [*held, -1]] = target[i, family] = 1
+        return features, target, np.array([*distinct.values()], float)[:, None]
+
+    train, goal, times = table([r for i, r in enumerate(rows) if i % 5])
+    weights = np.zeros((train.shape[1], goal.shape[1]))
     for _ in range(400):
-        weights += 1.0 * (train.T @ (goal - softmax(train @ weights)) / np.sqrt(len(train)) / 4 - 1e-3 * weights)
-    scores, truth = features[kept_out] @ weights, target[kept_out].astype(bool)
-    loss = {t: -np.log(softmax(scores * t)[truth] + 1e-12).mean() for t in np.geomspace(0.2, 5, 25)}
+        weights += 1.0 * (train.T @ (times * (goal - softmax(train @ weights))) / np.sqrt(times.sum()) / 4 - 1e-3 * weights)
+    kept_out, truth, times = table(rows[::5])
+    scores, truth = kept_out @ weights, truth.astype(bool)
+    loss = {t: (-np.log(softmax(scores * t)[truth] + 1e-12) * times[:, 0]).sum() for t in np.geomspace(0.2, 5, 25)}
     weights = weights * min(loss, key=loss.get)
-    whole = {line: held for held, _, line in notices}
-    templates = {f: tuple(tuple(sorted(whole[n])) for n in NOTICES[f]) for f in FAMILIES}
-    return NoticeModel(tuple(terms), weights[:-1], weights[-1], templates)
+    return NoticeModel(tuple(terms), weights[:-1], weights[-1], templates, texts)
 
 
 def numbers(values: np.ndarray) -> Column:
-    return F.array(*[F.lit(float(v)) for v in values])
+    return strings(repr(float(v)) for v in values.ravel()).cast("array<double>")
 
 
 def with_licence_notices(
@@ -147,49 +176,74 @@ def with_licence_notices(
 ) -> DataFrame:
     """Per row: the ``keep`` columns and ``notices``, an array of (line, family, probability, confirmed).
 
-    ``line`` counts from 0. Only lines that are likelier a licence notice
-    than unknown text are listed; ``confirmed`` says that at least half of the
-    line's terms stand in one of the family's notices. NULL and empty texts
-    have none.
+    ``line`` counts from 0. Only families that a passage of the line is
+    likelier to belong to than to unknown text are listed, once per line and
+    with the highest probability; ``confirmed`` says that such a passage
+    holds one of the family's notices, consists of its terms by half, or
+    stands in the family's standard text and in no other's as much. NULL and
+    empty texts have none.
     """
-    telling = F.array(*[F.lit(t) for t in model.terms])
-    weights = F.map_from_arrays(telling, F.array(*[numbers(w) for w in model.weights]))
-    names = F.array(*[F.lit(f) for f in (*FAMILIES, UNKNOWN)])
+    telling = strings(model.terms)
+    telling_words = strings(t for t in model.terms if " " not in t)
+    weights, width = numbers(model.weights), len(FAMILIES) + 1
+    names = strings((*FAMILIES, UNKNOWN))
+
+    def classed(terms: Column) -> Column:
+        def weight(term: Column) -> Column:
+            return F.slice(weights, ((F.array_position(telling, term) - 1) * width + 1).cast("int"), width)
 
-    def classed(found: Column) -> Column:
         scores = F.aggregate(
-            found["telling"], numbers(model.base), lambda sums, t: F.zip_with(sums, weights[t], lambda a, b: a + b)
+            F.array_intersect(terms, telling), numbers(model.base), lambda sums, t: F.zip_with(sums, weight(t), lambda a, b: a + b)
         )
-        raised = F.transform(scores, F.exp)
-        return F.transform(F.array(raised), lambda r: F.struct(
-            found["line"].alias("line"),
+        return bound(F.transform(scores, F.exp), lambda r: F.struct(
             F.element_at(names, F.array_position(r, F.array_max(r)).cast("int")).alias("family"),
             (F.array_max(r) / F.aggregate(r, F.lit(0.0), lambda a, v: a + v)).alias("probability"),
-            found["terms"].alias("terms"),
-        ))[0]
-
-    def alike(notice: Column) -> Column:
-        def one(template: tuple[str, ...]) -> Column:
-            shared = F.size(F.array_intersect(notice["terms"], F.array(*[F.lit(t) for t in template])))
-            return shared >= ALIKE * F.size(notice["terms"])
-
-        tests = [(notice["family"] == f) & one(t) for f in FAMILIES for t in model.templates[f]]
-        out = tests[0]
-        for test in tests[1:]:
-            out = out | test
+            terms.alias("terms"),
+            F.filter(terms, lambda t: t.contains(" ")).alias("pairs"),
+        ))
+
+    def shared(terms: Column, known: Iterable[str]) -> Column:
+        return F.size(F.array_intersect(terms, strings(sorted(known))))
+
+    def holds_notice(passage: Column) -> Column:
+        out = F.lit(False)
+        for family in FAMILIES:
+            held = F.lit(False)
+            for t in model.templates[family]:
+                pairs = pairs_in(t)
+                held = held | (shared(passage["terms"], t) >= ALIKE * F.size(passage["terms"]))
+                held = held | (shared(passage["pairs"], pairs) >= HELD * len(pairs))
+            out = out | ((passage["family"] == family) & held)
         return out
 
-    telling_words = F.array(*[F.lit(t) for t in model.terms if " " not in t])
-    worth_a_look = F.arrays_overlap(words_of(F.col(text)), telling_words)
-    lines = F.when(worth_a_look, F.split(text, "\n", -1)).otherwise(F.array().cast("array<string>"))
-    termed = F.transform(lines, lambda line, i: F.struct(i.alias("line"), terms_of(line).alias("terms")))
-    told = F.transform(termed, lambda p: F.struct(
-        p["line"].alias("line"), p["terms"].alias("terms"), F.array_intersect(p["terms"], telling).alias("telling")
-    ))
-    likely = F.filter(F.transform(F.filter(told, lambda p: F.size(p["telling"]) > 0), classed), lambda n: n["family"] != UNKNOWN)
-    notices = F.transform(likely, lambda n: F.struct(
-        n["line"].alias("line"), n["family"].alias("family"), n["probability"].alias("probability"), alike(n).alias("confirmed")
-    ))
+    def in_standard_text(passage: Column) -> Column:
+        def most(shares: Column) -> Column:
+            own = F.element_at(shares, F.array_position(names, passage["family"]).cast("int"))
+            enough = own >= HELD * F.least(F.greatest(F.size(passage["pairs"]), F.lit(FEWEST)), F.lit(MOST))
+            return enough & (F.size(F.filter(shares, lambda s: s >= own)) == 1)
+
+        return bound(F.array(*[shared(passage["pairs"], model.texts[f]) for f in FAMILIES]), most)
+
+    def per_family(line: Column, likely: Column) -> Column:
+        def merged(family: Column) -> Column:
+            return bound(F.filter(likely, lambda p: p["family"] == family), lambda same: F.struct(
+                line.alias("line"), family.alias("family"), F.array_max(same["probability"]).alias("probability"),
+                F.exists(same, lambda p: holds_notice(p) | in_standard_text(p)).alias("confirmed"),
+            ))
+
+        return F.transform(F.array_distinct(likely["family"]), merged)
+
+    def found(line: Column) -> Column:
+        passages = F.filter(passages_of(line["text"]), lambda words: F.arrays_overlap(words, telling_words))
+        likely = F.filter(F.transform(passages, lambda w: bound(terms_of(w), classed)), lambda p: p["family"] != UNKNOWN)
+        return bound(likely, lambda p: per_family(line["line"], p))
+
+    def worth_a_look(text: Column) -> Column:
+        return F.arrays_overlap(words_of(text), telling_words)
+
+    lines = F.when(worth_a_look(F.col(text)), F.split(text, "\n", -1)).otherwise(F.array().cast("array<string>"))
+    numbered = F.transform(lines, lambda line, i: F.struct(i.alias("line"), line.alias("text")))
+    notices = F.flatten(F.transform(F.filter(numbered, lambda line: worth_a_look(line["text"])), found))
     return docs.select(*[c for c in keep if c.lower() != "notices"], notices.alias("notices"))
 
 

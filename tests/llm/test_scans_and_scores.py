@@ -4,6 +4,7 @@ All credentials, notices and texts are made up.
 """
 
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.contamination import with_contamination
 from shelfwise.llm.licence_notices import fit_notices, with_licence_notices
+from shelfwise.llm.licence_texts import STANDARD_TEXTS
 from shelfwise.llm.line_quality import fit, held_out, with_quality
 from shelfwise.llm.nearest_vectors import nearest_vectors
 from shelfwise.llm.secret_scan import RULES, trigram_query, with_secrets
@@ -57,6 +59,29 @@ def test_licence_notices(spark):
     assert not any(got[i] for i in range(2, len(texts)))
 
 
+def test_standard_licence_texts_and_notices_inside_paragraphs(spark):
+    chance = random.Random(6)
+
+    def prose(n: int) -> str:
+        return " ".join("".join(chance.choices("aeorst", k=5)) for _ in range(n))
+
+    copyright = "Copyright (c) 2020 A. Person\n\n"  # an invented holder
+    texts, expected = [prose(30) for _ in range(200)], [[]] * 200
+    for family in ("mit", "gpl", "apache", "bsd"):
+        whole = STANDARD_TEXTS[family].strip()
+        wrapped = "\n".join(line for paragraph in whole.split("\n") for line in textwrap.wrap(paragraph, 76))
+        for text in (whole, wrapped, whole.replace("\n", " "), f"{prose(90)} {whole.split(chr(10))[0]} {prose(90)}"):
+            texts.append(copyright + text)
+            expected.append([family])
+    texts.append(f"{prose(20)}. Licensed under CC BY 4.0. {prose(300)}")
+    texts.append(f"{prose(50)} licensed under CC BY-NC 4.0 {prose(50)}. All rights reserved. {prose(9)}")
+    texts.append("All the rights of any person, and the terms of use of the software, without limitation.")
+    expected += [["cc-by"], ["cc-by-nc", "reserved"], []]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    found = with_licence_notices(docs, fit_notices(docs)).collect()
+    assert {r.doc_id: sorted({n.family for n in r.notices if n.confirmed}) for r in found} == dict(enumerate(expected))
+
+
 def test_quality_of_texts_not_trained_on(spark):
     chance = random.Random(4)
 
