@@ -13,8 +13,8 @@ texts form groups. The steps, each small next to the texts:
 3. In each bucket only edges from the smallest id to the others are proposed:
    a star, not all pairs. Equal edges of several bands count once.
 4. Full sets, made again from the proposed texts only, confirm each edge.
-5. More stars are drawn from the buckets' remaining members while that still
-   finds links between separate groups.
+5. More stars are drawn from the buckets' remaining members until each
+   bucket's members are in one group or have all been compared.
 
 Two texts at the threshold share a bucket with a probability above 0.99999.
 """
@@ -122,14 +122,16 @@ def confirmed(edges: DataFrame, sets: DataFrame) -> DataFrame:
 def near_duplicate_links(members: DataFrame, sets: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Group of every text that is linked with another: ``id`` and ``component``, its smallest id.
 
-    ``members`` has (bucket, id). Each round draws stars around the smallest
-    ids left in a bucket, twice as many as the round before, and those
-    centres leave it; buckets whose members are all in one group are done.
-    Rounds go on while they find links, so their number grows with the
-    logarithm of the centres tried.
+    ``members`` has (bucket, id, n), n being the size of the id's set. Each
+    round draws stars around the smallest ids left in a bucket, twice as many
+    as the round before, and those centres leave it; buckets whose members are
+    all in one group are done. Rounds go on until every bucket is, so their
+    number grows with the logarithm of the largest bucket. Pairs compared
+    before, or with sets too unequal in size to be linked, are not compared.
     """
     groups = members.select("id", F.col("id").alias("component")).limit(0)
     smallest_first = Window.partitionBy("bucket").orderBy("id")
+    compared = None
     centres = 1
     while True:
         named = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -138,21 +140,25 @@ def near_duplicate_links(members: DataFrame, sets: DataFrame, store: Callable[[D
         stars = (
             named.withColumn("place", F.row_number().over(smallest_first)).where(F.col("place") <= centres)
             .join(spans.where("low < high"), "bucket")
-            .select("bucket", F.col("id").alias("a"), F.col("component").alias("of"))
+            .select("bucket", F.col("id").alias("a"), F.col("component").alias("of"), F.col("n").alias("size"))
         )
         stars = store(stars, "stars")
+        if stars.isEmpty():
+            return groups
         rays = (F.col("s.bucket") == F.col("m.bucket")) & (F.col("id") > F.col("a")) & (F.col("component") != F.col("of"))
-        edges = named.alias("m").join(stars.alias("s"), rays).select("a", F.col("id").alias("b"), "of", "component")
-        found = confirmed(edges.distinct(), sets).select(F.col("of").alias("a"), F.col("component").alias("b"))
+        rays &= 100 * F.least("n", "size") >= SIMILARITY_PERCENT * F.greatest("n", "size")
+        edges = named.alias("m").join(stars.alias("s"), rays).select("a", F.col("id").alias("b"), "of", "component").distinct()
+        edges = store(edges.join(compared, ["a", "b"], "left_anti") if compared else edges, "edges")
+        compared = compared.union(edges.select("a", "b")) if compared else edges.select("a", "b")
+        found = confirmed(edges, sets).select(F.col("of").alias("a"), F.col("component").alias("b"))
         found = store(found, "links")
-        if found.isEmpty():
-            return groups
-        # Only whole groups are joined here, so a later round handles a graph of its new links alone.
-        joined = connected_components(found, store)
-        moved = groups.join(joined.toDF("component", "to"), "component", "left")
-        groups = store(moved.select("id", F.coalesce("to", "component").alias("component")).union(joined), "groups")
+        if not found.isEmpty():
+            # Only whole groups are joined here, so a later round handles a graph of its new links alone.
+            joined = connected_components(found, store)
+            moved = groups.join(joined.toDF("component", "to"), "component", "left")
+            groups = store(moved.select("id", F.coalesce("to", "component").alias("component")).union(joined), "groups")
         done = stars.groupBy("bucket").agg(F.max("a").alias("last"))
-        members = named.join(done, "bucket").where("id > last").select("bucket", "id")
+        members = named.join(done, "bucket").where("id > last").select("bucket", "id", "n")
         centres *= 2
 
 
@@ -175,7 +181,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     classes = signed.where("content is not null").groupBy("content").agg(F.min("id").alias("first"))
     members = (
         signed.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
-        .select("id", F.explode("buckets").alias("bucket"))
+        .select("id", F.col("n_shingles").alias("n"), F.explode("buckets").alias("bucket"))
     )
     shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = store(members.join(shared.select("bucket"), "bucket", "left_semi"), "shared")

@@ -9,7 +9,7 @@ import pytest
 
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.loser_tree import front_coded, merge_runs, shared_length
-from shelfwise.llm.near_duplicates import near_duplicate_groups
+from shelfwise.llm.near_duplicates import near_duplicate_groups, near_duplicate_links
 from shelfwise.llm.repeated_lines import without_repeated_lines
 from shelfwise.llm.repeated_passages import SHORTEST, without_repeated_passages
 
@@ -63,6 +63,15 @@ def test_near_duplicate_groups(docs):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_links_between_the_last_members_of_a_bucket(spark):
+    sets = {i: [100 * i + k for k in range(8)] for i in range(12)}
+    sets[11] = [*sets[10][:7], 5000]
+    members = spark.createDataFrame([(b, i, 8) for b in (1, 2) for i in sets], "bucket long, id long, n long")
+    shingles = spark.createDataFrame(list(sets.items()), "id long, shingles array<long>")
+    groups = near_duplicate_links(members, shingles, lambda df, _: df.checkpoint())
+    assert [tuple(r) for r in groups.collect()] == [(11, 10)]
+
+
 def test_repeated_lines(docs):
     def key(line: str) -> str:
         return line.strip(" \t\n\x0b\x0c\r").encode().lower().decode()
