@@ -161,7 +161,7 @@ def rank_across_tasks(
     offsets = stats.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
     ranked = placed.join(offsets, ["_pid", *group])
     place = F.col("_offset") + F.col("_idx") - F.col("_first") + 1
-    return ranked.withColumn(out, place.cast("int")).drop("_mid", "_pid", "_idx", "_first", "_offset")
+    return ranked.withColumn(out, place).drop("_mid", "_pid", "_idx", "_first", "_offset")
 
 
 def sell_through_rollup(movement: DataFrame, group: Sequence[str]) -> DataFrame:

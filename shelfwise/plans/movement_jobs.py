@@ -94,7 +94,8 @@ def sales_ranking(spark: SparkSession, base: str) -> DataFrame:
         store=lambda placed: store_table(placed, fresh_folder(spark, "sales_ranking")), out="sale_rank",
     )
     return ranked.select(
-        "location_code", "part_number", "sale_rank", "sale", "replenish", "percentage_sale"
+        "location_code", "part_number", F.col("sale_rank").cast("int").alias("sale_rank"), "sale", "replenish",
+        "percentage_sale",
     )
 
 
