@@ -19,6 +19,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,48 +30,68 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfwise.llm.texts import documents, slices
-from shelfwise.llm.token_counts import REMEMBERED, TOKENIZER_FILE, byte_letters, long_defined, split_pattern
+from shelfwise.llm.token_counts import TOKENIZER_FILE, byte_letters, long_defined, split_pattern
 
 WINDOW = 2048
 END_ID = 1
 ID_BYTES = 4
+#: Characters of the longest chunk whose ids are remembered.
+LONGEST_REMEMBERED = 48
+#: Chunks, and words in them, remembered at a time.
+REMEMBERED = 800_000
 #: Partially filled windows a task may hold before it joins them.
 MOST_OPEN = 4096
 
 
+@lru_cache(maxsize=1)
 def encoder(settings_text: str) -> Callable[[str], bytes]:
     """A function that gives a text's token ids as little-endian 32-bit numbers, given the tokenizer's JSON.
 
-    Every distinct pre-token is merged once and remembered.
+    No pre-token reaches over a space, so a text is encoded chunk by chunk
+    between its spaces and line breaks, and the ids of short chunks are
+    remembered, also for the later tasks of a Python worker.
     """
     settings = json.loads(settings_text)
     tokenizer = Tokenizer.from_str(settings_text)
     letters = str.maketrans({b: c for c, b in byte_letters().items()})
     find = regex.compile(split_pattern(settings)).findall
     added = [t["content"] for t in settings["added_tokens"]]
+    if find(" \n"):
+        raise ValueError("need a tokenizer that drops white space")
 
-    def packed(ids: list[int]) -> bytes:
-        return np.array(ids, "<u4").tobytes()
+    numbers = [i.to_bytes(ID_BYTES, "little") for i in range(tokenizer.get_vocab_size())]
 
-    class Known(dict):
+    class Words(dict):
         def __missing__(self, piece: str) -> bytes:
             if not long_defined(piece):
                 raise ValueError(piece)
-            if len(self) > REMEMBERED:
-                self.clear()
-            self[piece] = packed([t.id for t in tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(letters))])
-            return self[piece]
-
-    known = Known()
+            tokens = tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(letters))
+            ids = b"".join([numbers[t.id] for t in tokens])
+            if len(piece) <= LONGEST_REMEMBERED:
+                self[piece] = ids
+            return ids
+
+    class Chunks(dict):
+        def __missing__(self, chunk: str) -> bytes:
+            # Lower-casing is by character here: a capital sigma never becomes a final one.
+            plain = chunk if chunk.isascii() else unicodedata.normalize("NFC", chunk).replace("Σ", "σ")
+            ids = b"".join([words[piece] for piece in find(plain.lower())])
+            if len(chunk) <= LONGEST_REMEMBERED:
+                self[chunk] = ids
+            return ids
+
+    words, chunks = Words(), Chunks()
 
     def encode(text: str) -> bytes:
+        for remembered in (words, chunks):
+            if len(remembered) > REMEMBERED:
+                remembered.clear()
         if not any(a in text for a in added):  # the library cuts these out before it looks at words
             try:
-                # Lower-casing is by character here: a capital sigma never becomes a final one.
-                return b"".join(map(known.__getitem__, find(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())))
+                return b"".join(map(chunks.__getitem__, text.replace("\n", " ").split(" ")))
             except ValueError:
                 pass
-        return packed(tokenizer.encode(text, add_special_tokens=False).ids)
+        return b"".join([numbers[i] for i in tokenizer.encode(text, add_special_tokens=False).ids])
 
     return encode
 
