@@ -13,8 +13,8 @@ texts form groups. The steps, each small next to the texts:
 3. In each bucket only edges from the smallest id to the others are proposed:
    a star, not all pairs. Equal edges of several bands count once.
 4. Full sets, made again from the proposed texts only, confirm each edge.
-5. More stars are drawn from the buckets' remaining members until each
-   bucket's members are in one group or have all been compared.
+5. Where a bucket then still holds several groups, its members are compared
+   by their rarest shingles, which misses no link and brings few pairs.
 
 Two texts at the threshold share a bucket with a probability above 0.99999.
 """
@@ -26,7 +26,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
@@ -119,47 +119,63 @@ def confirmed(edges: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * shared >= SIMILARITY_PERCENT * union).select(*edges.columns)
 
 
+def least_shared(n: Column, m: Column) -> Column:
+    """How many shingles sets of ``n`` and ``m`` must share to be similar."""
+    return F.ceil(SIMILARITY_PERCENT * (n + m) / (100 + SIMILARITY_PERCENT))
+
+
+def rare_pairs(members: DataFrame, sets: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Pairs (a, b) of different groups that may be similar, judged by their rarest shingles; none is missed.
+
+    ``members`` has (id, n, component). With every set sorted from the rarest
+    shingle to the commonest, two sets that must share k shingles have one in
+    common before either set's last k - 1, so only the first part of each set
+    is compared. Words that many texts share stand last and bring no pairs.
+    Of the groups around a shingle the largest is not compared with itself.
+    """
+    shingles = store(
+        members.join(sets, "id").select("id", "n", "component", F.explode("shingles").alias("shingle")), "shingles"
+    )
+    counts = shingles.groupBy("shingle").count().where("count > 1")
+    rarest_first = Window.partitionBy("id").orderBy(F.coalesce("count", F.lit(1)), "shingle")
+    first_part = store(
+        shingles.join(counts, "shingle", "left").withColumn("place", F.row_number().over(rarest_first))
+        .where(F.col("count").isNotNull() & (100 * (F.col("place") - 1) <= (100 - SIMILARITY_PERCENT) * F.col("n")))
+        .drop("count"),
+        "rare",
+    )
+    sizes = first_part.groupBy("shingle", "component").count()
+    largest = sizes.groupBy("shingle").agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("groups"))
+    others = first_part.join(largest.where("groups > 1"), "shingle").where("component != largest")
+    x, y = others.alias("x"), first_part.alias("y")
+    shared = least_shared(F.col("x.n"), F.col("y.n"))
+    meet = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+    meet &= (F.col("x.place") <= F.col("x.n") - shared + 1) & (F.col("y.place") <= F.col("y.n") - shared + 1)
+    return x.join(y, meet).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def near_duplicate_links(members: DataFrame, sets: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Group of every text that is linked with another: ``id`` and ``component``, its smallest id.
 
-    ``members`` has (bucket, id, n), n being the size of the id's set. Each
-    round draws stars around the smallest ids left in a bucket, twice as many
-    as the round before, and those centres leave it; buckets whose members are
-    all in one group are done. Rounds go on until every bucket is, so their
-    number grows with the logarithm of the largest bucket. Pairs compared
-    before, or with sets too unequal in size to be linked, are not compared.
+    ``members`` has (bucket, id, n), n being the size of the id's set. Stars
+    around each bucket's smallest id find most links. Members of buckets that
+    then still hold several groups are compared by their rarest shingles.
     """
-    groups = members.select("id", F.col("id").alias("component")).limit(0)
-    smallest_first = Window.partitionBy("bucket").orderBy("id")
-    compared = None
-    centres = 1
-    while True:
-        named = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        named = store(named, "members")
-        spans = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        stars = (
-            named.withColumn("place", F.row_number().over(smallest_first)).where(F.col("place") <= centres)
-            .join(spans.where("low < high"), "bucket")
-            .select("bucket", F.col("id").alias("a"), F.col("component").alias("of"), F.col("n").alias("size"))
-        )
-        stars = store(stars, "stars")
-        if stars.isEmpty():
-            return groups
-        rays = (F.col("s.bucket") == F.col("m.bucket")) & (F.col("id") > F.col("a")) & (F.col("component") != F.col("of"))
-        rays &= 100 * F.least("n", "size") >= SIMILARITY_PERCENT * F.greatest("n", "size")
-        edges = named.alias("m").join(stars.alias("s"), rays).select("a", F.col("id").alias("b"), "of", "component").distinct()
-        edges = store(edges.join(compared, ["a", "b"], "left_anti") if compared else edges, "edges")
-        compared = compared.union(edges.select("a", "b")) if compared else edges.select("a", "b")
-        found = confirmed(edges, sets).select(F.col("of").alias("a"), F.col("component").alias("b"))
-        found = store(found, "links")
-        if not found.isEmpty():
-            # Only whole groups are joined here, so a later round handles a graph of its new links alone.
-            joined = connected_components(found, store)
-            moved = groups.join(joined.toDF("component", "to"), "component", "left")
-            groups = store(moved.select("id", F.coalesce("to", "component").alias("component")).union(joined), "groups")
-        done = stars.groupBy("bucket").agg(F.max("a").alias("last"))
-        members = named.join(done, "bucket").where("id > last").select("bucket", "id", "n")
-        centres *= 2
+    stars = members.groupBy("bucket").agg(F.min(F.struct("id", "n")).alias("star"))
+    alike = 100 * F.least("n", "star.n") >= SIMILARITY_PERCENT * F.greatest("n", "star.n")
+    rays = members.join(stars, "bucket").where((F.col("id") > F.col("star.id")) & alike)
+    edges = store(rays.select(F.col("star.id").alias("a"), F.col("id").alias("b")).distinct(), "edges")
+    groups = store(connected_components(confirmed(edges, sets), store), "groups")
+    named = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    named = store(named, "members")
+    mixed = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_members = store(named.join(mixed, "bucket", "left_semi").select("id", "n", "component").distinct(), "open")
+    found = confirmed(store(rare_pairs(open_members, sets, store), "pairs"), sets)
+    of = open_members.select("id", "component")
+    joined = found.join(of.toDF("a", "of_a"), "a").join(of.toDF("b", "of_b"), "b")
+    joined = connected_components(joined.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")), store)
+    moved = groups.join(joined.toDF("component", "to"), "component", "left")
+    return moved.select("id", F.coalesce("to", "component").alias("component")).union(joined)
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:

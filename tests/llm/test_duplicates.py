@@ -9,7 +9,7 @@ import pytest
 
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.loser_tree import front_coded, merge_runs, shared_length
-from shelfwise.llm.near_duplicates import near_duplicate_groups, near_duplicate_links
+from shelfwise.llm.near_duplicates import near_duplicate_groups, near_duplicate_links, rare_pairs
 from shelfwise.llm.repeated_lines import without_repeated_lines
 from shelfwise.llm.repeated_passages import SHORTEST, without_repeated_passages
 
@@ -72,6 +72,29 @@ def test_links_between_the_last_members_of_a_bucket(spark):
     assert [tuple(r) for r in groups.collect()] == [(11, 10)]
 
 
+def test_links_in_a_bucket_of_copies_edited_up_to_the_threshold(spark):
+    chance = random.Random(8)
+    sets = {}
+    for i in range(240):
+        base = 1000 * (i % 3)
+        kept = chance.sample(range(base, base + 40), chance.randint(28, 40))
+        other = chance.sample(range(base + 500, base + 520), chance.randint(0, 6))
+        sets[i] = sorted({*kept, *other, *range(9000, 9005), *([10_000 + i] * (i % 2))})  # all share five
+    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len({*sets[a]} & {*sets[b]}) >= 75 * len({*sets[a]} | {*sets[b]})]
+    label = smallest_reachable(sets, links)
+    members = spark.createDataFrame([(1, i, len(s)) for i, s in sets.items()], "bucket long, id long, n long")
+    shingles = spark.createDataFrame(list(sets.items()), "id long, shingles array<long>")
+    groups = near_duplicate_links(members, shingles, lambda df, _: df.checkpoint())
+    assert {r.id: r.component for r in groups.collect()} == {i: c for i, c in label.items() if i != c}
+
+
+def test_a_shared_passage_brings_no_pairs(spark):
+    sets = {i: [*range(60), *range(100 * (i + 1), 100 * (i + 1) + 40)] for i in range(50)}  # three fifths in common
+    members = spark.createDataFrame([(i, 100, i) for i in sets], "id long, n long, component long")
+    shingles = spark.createDataFrame(list(sets.items()), "id long, shingles array<long>")
+    assert rare_pairs(members, shingles, lambda df, _: df.checkpoint()).count() == 0
+
+
 def test_repeated_lines(docs):
     def key(line: str) -> str:
         return line.strip(" \t\n\x0b\x0c\r").encode().lower().decode()
