@@ -8,7 +8,9 @@ promising branch of any tree, and collects leaves until they hold a set share
 of the filed vectors. Within a leaf, and then over all leaves, exact distances
 on the original vectors decide.
 
-Queries and vectors meet leaf by leaf, in blocks of bounded size. Of
+Queries and vectors meet leaf by leaf, both in blocks of bounded size. A
+query's neighbours in the sample already bound how far its nearest vectors can
+be, so all but the first leaves return only what lies within that distance. Of
 identical vectors only as many as can be asked for are filed, those with the
 smallest ids, and identical queries are searched once, so a vector that fills
 a third of the table is no burden.
@@ -22,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +35,8 @@ TREES = 8
 SAMPLE = 20_000
 LEAF_ROWS = 400
 MOST_LEVELS = 10
+#: Queries that meet the vectors of a leaf at once, on average.
+QUERY_BLOCK = 20_000
 SEARCHED_SHARE = 0.15
 
 
@@ -88,6 +93,9 @@ def visits(forest: Sequence[Tree], vector: np.ndarray, share: float) -> Iterator
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Equally long lists of numbers as rows of doubles."""
     lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    lengths = pc.min_max(pc.list_value_length(lists))
+    if lengths["min"] != lengths["max"]:
+        raise ValueError(f"vectors have lengths from {lengths['min']} to {lengths['max']}")
     values = lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     return values.reshape(len(lists), -1) if len(lists) else np.empty((0, 0))
 
@@ -96,12 +104,12 @@ def nearest_in_leaf(most: int):
     def run(queries: pa.Table, filed: pa.Table) -> pa.Table:
         ids, vectors = filed["id"].to_numpy(), matrix(filed["vector"])
         found = []
-        for query, vector in zip(queries["id"].to_pylist() if len(ids) else [], matrix(queries["vector"])):
+        asked = zip(queries["id"].to_pylist(), queries["within"].to_pylist(), matrix(queries["vector"])) if len(ids) else ()
+        for query, within, vector in asked:
             distance = np.sqrt(((vectors - vector) ** 2).sum(axis=1))
-            if len(ids) > most:
-                near = np.flatnonzero(distance <= np.partition(distance, most - 1)[most - 1])
-            else:
-                near = np.arange(len(ids))
+            near = np.flatnonzero(distance <= within)
+            if len(near) > most:
+                near = near[distance[near] <= np.partition(distance[near], most - 1)[most - 1]]
             near = near[np.lexsort((ids[near], distance[near]))[:most]]
             found.append((np.full(len(near), query), ids[near], distance[near]))
         columns = [np.concatenate(c) for c in zip(*found)] or [np.empty(0, int), np.empty(0, int), np.empty(0)]
@@ -117,12 +125,21 @@ def usable_vectors(table: DataFrame, id_column: str, vector: str) -> DataFrame:
     return named.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda v: v != 0))
 
 
-def fit_forest(vectors: DataFrame, rows: int, sample: int = SAMPLE, trees: int = TREES) -> list[Tree]:
-    """Trees fitted to at most ``sample`` vectors, chosen by a hash of their ids."""
+def fit_forest(
+    vectors: DataFrame, rows: int, sample: int = SAMPLE, trees: int = TREES
+) -> tuple[list[Tree], np.ndarray]:
+    """Trees fitted to at most ``sample`` vectors, chosen by a hash of their ids, and those vectors."""
     chosen = matrix(vectors.orderBy(F.xxhash64("id"), "id").limit(sample).select("vector").toArrow()["vector"])
     levels = min(MOST_LEVELS, max(0, int(np.log2(max(rows, 1) / LEAF_ROWS)) + 1 if rows > LEAF_ROWS else 0))
     chance = np.random.default_rng(7)
-    return [Tree.fit(chosen, levels, chance) for _ in range(trees)]
+    return [Tree.fit(chosen, levels, chance) for _ in range(trees)], chosen
+
+
+def distance_within(sample: np.ndarray, vector: np.ndarray, most: int) -> float:
+    """A distance within which at least ``most`` vectors lie, as the sample shows; infinite for a smaller sample."""
+    if len(sample) < most:
+        return float("inf")
+    return float(np.sqrt(np.partition(((sample - vector) ** 2).sum(axis=1), most - 1)[most - 1])) * (1 + 1e-9)
 
 
 def nearest_vectors(
@@ -132,7 +149,7 @@ def nearest_vectors(
     """For each query row its ``nearest`` found rows of ``table`` other than itself: query_id, rank, vec_id, score.
 
     ``score`` is the Euclidean distance in double precision; equal distances
-    go by the smaller id. All vectors must have one length. NULL and zero
+    go by the smaller id. Vectors of different lengths are an error. NULL and zero
     vectors and those with NULL or non-finite components take no part, as
     queries or results. Ids must be unique. A greater ``share`` finds more of
     the true neighbours and compares more vectors.
@@ -148,8 +165,9 @@ def nearest_vectors(
     rows = filed.count()
     if not rows:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    forest = spark.sparkContext.broadcast(fit_forest(filed, rows))
+    fitted = spark.sparkContext.broadcast(fit_forest(filed, rows))
     blocks = 1 + rows // (LEAF_ROWS * 8 << MOST_LEVELS)
+    parts = 1 + int(distinct.count() * share) // QUERY_BLOCK
     kind = dict(filed.dtypes)["vector"]
     schema = f"tree int, leaf int, id long, vector {kind}"
 
@@ -161,19 +179,24 @@ def nearest_vectors(
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for t, tree in enumerate(forest.value):
+            for t, tree in enumerate(fitted.value[0]):
                 leaves = tree.leaves(matrix(batch.column(1)))
                 yield spread(batch, [(t, leaf, row) for row, leaf in enumerate(leaves)])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forest, sample = fitted.value
         for batch in batches:
             for row, query in enumerate(matrix(batch.column(1))):
-                yield spread(batch, [(t, leaf, row) for t, leaf in visits(forest.value, query, share)])
+                met = spread(batch, [(t, leaf, row) for t, leaf in visits(forest, query, share)])
+                within = np.full(met.num_rows, distance_within(sample, query, nearest + 1))
+                within[: len(forest)] = np.inf  # enough neighbours, should the search miss some of the nearest
+                yield met.append_column("within", pa.array(within))
 
-    key = ["tree", "leaf", "block"]
+    key = ["tree", "leaf", "block", "part"]
     shelves = filed.mapInArrow(file, schema).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    walks = distinct.mapInArrow(walk, schema).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    walks = walks.withColumn("block", F.col("block").cast("long"))
+    shelves = shelves.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    walks = distinct.mapInArrow(walk, f"{schema}, within double").withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)))
+    walks = walks.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
     met = walks.groupBy(*key).cogroup(shelves.groupBy(*key)).applyInArrow(
         nearest_in_leaf(nearest + 1), "asked long, vec_id long, score double"
     )
