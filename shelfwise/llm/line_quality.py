@@ -18,14 +18,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.texts import documents, map_texts
 from shelfwise.sources.tables import read_table
 
+#: The labelled sample a field is fitted to: texts, and bytes they hold together.
 SAMPLE_TEXTS = 4000
-SAMPLE_LINES = 50
+SAMPLE_BYTES = 64 << 20
+#: Lines that training follows in one piece; longer texts are followed in several.
+PIECE_LINES = 50
 GOOD_FROM = 0.3
 HELD_OUT_OF = 5
 SYMBOLS = b"#$%&*|<>{}[]\\^~_=+@/"
@@ -134,8 +137,9 @@ def fit(texts: Sequence[str], labels: Sequence[int], turns: int = 2, steps: int
     scale[-1] = 1
     scaled = features / scale
     of_text = np.repeat(label, counts)
+    pieces = np.concatenate([np.diff([*range(0, n, PIECE_LINES), n]) for n in counts])
     inner = np.ones(len(scaled), bool)
-    inner[np.cumsum(counts) - counts] = False  # lines with one before them in the same text
+    inner[np.cumsum(pieces) - pieces] = False  # lines with one before them in the same piece
     given = of_text
     parameters = np.zeros(N_FEATURES + 4)
     for _ in range(turns):
@@ -143,7 +147,7 @@ def fit(texts: Sequence[str], labels: Sequence[int], turns: int = 2, steps: int
         seen = np.bincount(pair, minlength=4).reshape(2, 2)
 
         def gradient(p: np.ndarray, given: np.ndarray = given, seen: np.ndarray = seen) -> np.ndarray:
-            good, expected = Field(p[:-4], p[-4:].reshape(2, 2), field.summary).marginals(scaled, counts)
+            good, expected = Field(p[:-4], p[-4:].reshape(2, 2), field.summary).marginals(scaled, pieces)
             return np.concatenate([(given - good) @ scaled, (seen - expected).ravel()]) / len(scaled) - 1e-4 * p
 
         parameters = ascend(gradient, parameters, steps, 0.1)
@@ -157,14 +161,20 @@ def fit(texts: Sequence[str], labels: Sequence[int], turns: int = 2, steps: int
     return Field(fitted.weights, fitted.pairs, summary)
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, most: int, lines: int, id_column: str, text: str) -> list:
-    """At most ``most`` labelled (text, quality) rows of up to ``lines`` lines, chosen by a hash of their ids."""
-    known = labels.where("quality in (0, 1)").select(id_column, "quality")
-    named = docs.select(id_column, F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    short = named.where(F.size(F.split("_text", "\n", -1)) <= lines)
+def training_sample(docs: DataFrame, labels: DataFrame, most: int, most_bytes: int, id_column: str, text: str) -> list:
+    """Labelled (text, quality) rows of any length, chosen by a hash of their ids.
+
+    At most ``most`` labels count, and of their texts as many as hold
+    ``most_bytes`` together, the first one in any case.
+    """
     order = F.xxhash64(F.col(id_column).cast("string"))
-    chosen = known.orderBy(order, id_column).limit(most)
-    return sorted(short.join(chosen, id_column).select("_text", "quality").collect())
+    known = labels.where("quality in (0, 1)").select(id_column, "quality").orderBy(order, id_column).limit(most)
+    named = docs.select(id_column, F.coalesce(F.col(text), F.lit("")).alias("_text")).join(known, id_column)
+    before = Window.orderBy(order, id_column).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = named.select(id_column, F.octet_length("_text").alias("_size"))
+    past = sizes.withColumn("_before", F.sum("_size").over(before)).where(F.col("_before") + F.col("_size") > most_bytes)
+    chosen = named.join(past.select(id_column).distinct(), id_column, "left_anti")
+    return sorted(chosen.select("_text", "quality").collect())
 
 
 def held_out(id_column: str = "doc_id"):
@@ -173,11 +183,11 @@ def held_out(id_column: str = "doc_id"):
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, most: int = SAMPLE_TEXTS, lines: int = SAMPLE_LINES,
+    docs: DataFrame, labels: DataFrame, most: int = SAMPLE_TEXTS, most_bytes: int = SAMPLE_BYTES,
     id_column: str = "doc_id", text: str = "text",
 ) -> Field:
-    """Fit on a bounded sample of the labelled texts that are not held out; ``most`` and ``lines`` set its bound."""
-    rows = training_sample(docs, labels.where(~held_out(id_column)), most, lines, id_column, text)
+    """Fit on a bounded sample of the labelled texts that are not held out; ``most`` and ``most_bytes`` set its bound."""
+    rows = training_sample(docs, labels.where(~held_out(id_column)), most, most_bytes, id_column, text)
     return fit([r[0] for r in rows], [r[1] for r in rows])
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.contamination import with_contamination
 from shelfwise.llm.licence_notices import fit_notices, with_licence_notices
 from shelfwise.llm.licence_texts import STANDARD_TEXTS
-from shelfwise.llm.line_quality import fit, held_out, with_quality
+from shelfwise.llm.line_quality import fit, fit_quality, held_out, training_sample, with_quality
 from shelfwise.llm.nearest_vectors import nearest_vectors
 from shelfwise.llm.secret_scan import RULES, trigram_query, with_secrets
 
@@ -45,8 +45,36 @@ def test_contamination(spark):
     ]
     assert [tuple(s) for s in got[0].spans] == [(6, 6 + len(inside))]
     assert not with_contamination(docs, benchmark.limit(0)).where("contaminated").count()
-    with pytest.raises(ValueError):
-        with_contamination(docs, benchmark.withColumn("text", F.repeat("text", 1_000_000)))
+
+
+def test_contamination_in_parts_and_against_every_window(spark):
+    chance = random.Random(6)
+    words = ["Alpha", "beta", "Gamma-", "delta9", "é", "zeta"]
+
+    def text(n: int) -> str:
+        return chance.choice([" ", "\n", ", "]).join(chance.choices(words, k=n))
+
+    items = [(i, text(chance.choice([0, 1, 2, 5, 20]))) for i in range(40)]
+    texts = [text(chance.randint(0, 60)) for _ in range(40)] + [f"{text(9)} {t} {text(9)}" for _, t in items]
+
+    def plain(t: str) -> list[str]:
+        return "".join(c if c.isalnum() else " " for c in t.lower()).split()
+
+    benchmark, docs = spark.createDataFrame(items, "item_id long, text string"), spark.createDataFrame(enumerate(texts), DOCS)
+    one = {r.doc_id: r for r in with_contamination(docs, benchmark, window=4).collect()}
+    for i, t in enumerate(texts):
+        own, hit, found = plain(t), set(), set()
+        for item, other in items:
+            other = plain(other)
+            n = min(4, len(other))
+            windows = [other[k : k + n] for k in range(len(other) - n + 1)] if n else []
+            for at in range(len(own)):
+                if own[at : at + n] in windows:
+                    hit |= set(range(at, at + n))
+                    found.add(str(item))
+        assert (one[i].n_words, one[i].n_hit, one[i].items) == (len(own), len(hit), sorted(found))
+    parts = {r.doc_id: r for r in with_contamination(docs, benchmark, window=4, part_bytes=600).collect()}
+    assert parts == one
 
 
 def test_licence_notices(spark):
@@ -82,6 +110,17 @@ def test_standard_licence_texts_and_notices_inside_paragraphs(spark):
     assert {r.doc_id: sorted({n.family for n in r.notices if n.confirmed}) for r in found} == dict(enumerate(expected))
 
 
+def test_quality_is_learnt_from_texts_of_every_length(spark):
+    chance = random.Random(7)
+    good = ["\n".join("".join(chance.choices("aeorst  ", k=60)) for _ in range(120)) for _ in range(30)]
+    bad = [" ".join([chance.choice(["BUY!!", "###"])] * 20) for _ in range(30)]
+    docs = spark.createDataFrame(enumerate([*good, *bad]), DOCS)
+    labels = docs.selectExpr("doc_id", "int(doc_id < 30) quality")
+    scored = with_quality(docs, fit_quality(docs, labels)).collect()
+    assert all(r.predicted == (r.doc_id < 30) for r in scored)
+    assert len(training_sample(docs, labels, 40, 30_000, "doc_id", "text")) < 40
+
+
 def test_quality_of_texts_not_trained_on(spark):
     chance = random.Random(4)
 
