@@ -18,7 +18,7 @@ location's lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import parse_price, parse_quantity, parse_stamp
@@ -70,3 +70,26 @@ def observations_from(counted: DataFrame, rows: DataFrame) -> DataFrame:
 def snapshot_observations(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Observations of every counted delivery, snapshots numbered by file name."""
     return observations_from(counted_deliveries(files), rows)
+
+
+def dated_observations(table: DataFrame, key: str, time: str, level: str, price: str | None = None) -> DataFrame:
+    """Observations of any table: ``key``, ``snapshot`` (calendar date), ``quantity``, ``price``, ``observed_at``.
+
+    The caller names the columns. Rows without a key or time are left out;
+    of several on one date the one with the greatest (time, level, price)
+    stays, NULLs lowest. NaN counts as NULL.
+    """
+    known = {c.lower() for c in table.columns}
+    missing = [c for c in (key, time, level, price) if c and c.lower() not in known]
+    if missing:
+        raise ValueError(f"the table has no column {', '.join(missing)}; it has {', '.join(table.columns)}")
+
+    def number(column: str | None) -> Column:
+        value = F.col(column).cast("double") if column else F.lit(None).cast("double")
+        return F.when(~F.isnan(value), value)
+
+    rows = table.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(
+        F.col(key).alias("key"), F.to_date(time).alias("snapshot"), F.col(time).cast("timestamp_ntz").alias("observed_at"),
+        number(level).alias("quantity"), number(price).alias("price"),
+    )
+    return collapse_repeats(rows, ["key", "snapshot"])

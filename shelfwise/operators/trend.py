@@ -139,6 +139,21 @@ def with_smoothing(
     return series.withColumn("smoothed", F.when(ok, y))
 
 
+def rates_of_slopes(slope: Column) -> Column:
+    """Struct of the three rates for the slopes at all points of a series."""
+    parts = {
+        "positive_rate": lambda s: F.greatest(s, F.lit(0.0)),
+        "negative_rate": lambda s: F.least(s, F.lit(0.0)),
+        "mean_rate": lambda s: s,
+    }
+    return F.struct(
+        *[
+            (F.aggregate(slope, F.lit(0.0), lambda a, s: a + part(s)) / F.size(slope)).alias(name)
+            for name, part in parts.items()
+        ]
+    )
+
+
 def dated_rates(
     xs: Column, levels: Column, window: int = DEFAULT_WINDOW, savgol_order: int = DEFAULT_SAVGOL_ORDER,
     fit_order: int = DEFAULT_FIT_ORDER,
@@ -157,13 +172,6 @@ def dated_rates(
         local = poly.fit_at_points(F.slice(xs, start + 1, window), F.slice(levels, start + 1, window), savgol_order)
         return local["fitted"][i - start]
 
-    def rates(slope: Column) -> Column:
-        parts = {"positive_rate": lambda s: F.greatest(s, F.lit(0.0)), "negative_rate": lambda s: F.least(s, F.lit(0.0)),
-                 "mean_rate": lambda s: s}
-        return F.struct(
-            *[(F.aggregate(slope, F.lit(0.0), lambda a, s: a + part(s)) / n).alias(name) for name, part in parts.items()]
-        )
-
     ok = (n >= F.lit(max(window, fit_order + 1))) & ~F.exists(levels, lambda v: v.isNull())
     slopes = poly.let(F.transform(xs, smoothed), lambda y: poly.fit_at_points(xs, y, fit_order)["slope"])
-    return F.when(ok, poly.let(slopes, rates))
+    return F.when(ok, poly.let(slopes, rates_of_slopes))

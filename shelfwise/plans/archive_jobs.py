@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import format_stamp
 from shelfwise.operators.movement import units_sold, with_movement
+from shelfwise.operators.moments import joined_moments, moments, rates_from_moments
 from shelfwise.operators.series import SERIES_KEY, append_series, unpack_series
+from shelfwise.operators.trend import RATE_COLUMNS
 from shelfwise.plans.common import SnapshotInputs, fresh_folder, store_table
 from shelfwise.sources import tables
 
 ARCHIVE_COLUMNS = ["location_code", "part_number", "prices", "quantities", "dates"]
 
+RATES_ORDER = 3
+
 
 def distinct_archive(spark: SparkSession, base: str) -> DataFrame:
     return tables.read_table(spark, base, tables.SERIES_ARCHIVE).select(*ARCHIVE_COLUMNS).distinct()
@@ -97,6 +101,22 @@ def archive_and_current_movement(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def archive_and_current_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Unsmoothed cubic trend rates over the archived weeks and the current period together.
+
+    The archive is reduced to the moments of its series, stored as a table;
+    the current period's series bring their own, so no series is put together.
+    """
+    kept = distinct_archive(spark, base).select(*SERIES_KEY, moments(F.col("quantities"), RATES_ORDER).alias("archived"))
+    kept = store_table(kept, fresh_folder(spark, "archive_moments"))
+    current = SnapshotInputs(spark, base).complete.select(*SERIES_KEY, moments(F.col("quantities"), RATES_ORDER).alias("current"))
+    both = kept.join(current, SERIES_KEY).select(
+        *SERIES_KEY, joined_moments(F.col("archived"), F.col("current"), RATES_ORDER).alias("both")
+    )
+    rated = both.withColumn("rates", rates_from_moments(F.col("both"), RATES_ORDER))
+    return rated.select(*SERIES_KEY, "both.n", *[F.col(f"rates.{name}").alias(name) for name in RATE_COLUMNS])
+
+
 def sales_pace_change(spark: SparkSession, base: str) -> DataFrame:
     """Units sold per step in the current period against the archived weeks, per archived complete part."""
 

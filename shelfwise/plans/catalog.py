@@ -13,6 +13,7 @@ from shelfwise.plans import (
     request_jobs,
     snapshot_jobs,
     standin_jobs,
+    stock_gap_jobs,
     trend_jobs,
 )
 
@@ -71,7 +72,12 @@ JOBS: dict[str, Job] = {
     "series_unpack": archive_jobs.series_unpack,
     "series_incremental_append": archive_jobs.series_incremental_append,
     "archive_and_current_movement": archive_jobs.archive_and_current_movement,
+    "archive_and_current_rates": archive_jobs.archive_and_current_rates,
     "sales_pace_change": archive_jobs.sales_pace_change,
+    "part_presence_spans": stock_gap_jobs.part_presence_spans,
+    "stockout_losses": stock_gap_jobs.stockout_losses,
+    "price_change_sales": stock_gap_jobs.price_change_sales,
+    "table_observations": standin_jobs.table_observations,
     "lineitem_yearly_sales_report": standin_jobs.lineitem_yearly_sales_report,
     "lineitem_top_sellers": standin_jobs.lineitem_top_sellers,
     "lineitem_yearly_series": standin_jobs.lineitem_yearly_series,
@@ -82,5 +88,7 @@ JOBS: dict[str, Job] = {
     "events_daily_rates": standin_jobs.events_daily_rates,
     "events_daily_curves": standin_jobs.events_daily_curves,
     "events_daily_movement": standin_jobs.events_daily_movement,
+    "event_type_movement": standin_jobs.event_type_movement,
+    "event_type_smoothing": standin_jobs.event_type_smoothing,
     "series_build_by_appends": incremental_jobs.series_build_by_appends,
 }

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.movement import between_exclusive, rank_in_group, with_movement, with_volatility
-from shelfwise.operators.series import pack_series
+from shelfwise.operators.observations import dated_observations
+from shelfwise.operators.segments import movement_of_segments, segmented_series, smoothed_segments
+from shelfwise.operators.series import as_observations, pack_series
 from shelfwise.operators.trend import with_trend
-from shelfwise.plans.common import fresh_folder
+from shelfwise.plans.common import fresh_folder, store_table
 from shelfwise.plans.trend_jobs import curve_points
 from shelfwise.sources import tables
 from shelfwise.sources.files import read_report, write_single_report
@@ -22,24 +24,31 @@ TOP_K = 10
 YEARLY_REPORT_SCHEMA = "PartNumber bigint, Sale bigint, Replenish bigint, PercentageSale double"
 
 
+def table_observations(spark: SparkSession, base: str) -> DataFrame:
+    """Events per user and order lines per part in one table of observations, told apart by ``source``."""
+    events = dated_observations(tables.read_table(spark, base, tables.EVENTS), "user_id", "ts", "value")
+    lines = dated_observations(_lineitem(spark, base), "l_partkey", "l_shipdate", "l_quantity", "l_extendedprice")
+    named = [df.withColumn("source", F.lit(name)) for name, df in ((tables.EVENTS, events), (tables.LINEITEM, lines))]
+    columns = ["source", F.col("key").cast("bigint").alias("key"), "snapshot", "quantity", "price", "observed_at"]
+    return named[0].select(*columns).unionAll(named[1].select(*columns))
+
+
 def yearly_units(lineitem: DataFrame) -> DataFrame:
     """Levels per part and ship year: summed quantity truncated to whole units."""
     lines = lineitem.where(F.col("l_partkey").isNotNull() & F.col("l_shipdate").isNotNull())
-    return lines.groupBy(
-        F.col("l_partkey").alias("key"), F.year("l_shipdate").cast("int").alias("snapshot")
-    ).agg(
-        F.sum("l_quantity").cast("bigint").alias("quantity"),
-        F.max("l_extendedprice").alias("price"),
-        F.max("l_shipdate").alias("observed_at"),
+    levels = lines.groupBy(F.col("l_partkey").alias("key"), F.year("l_shipdate").cast("int").alias("year")).agg(
+        F.sum("l_quantity").cast("bigint").alias("units"),
+        F.max("l_extendedprice").alias("highest_price"),
+        F.max("l_shipdate").alias("last_shipped"),
     )
+    return as_observations(levels, "key", "year", "units", "highest_price", "last_shipped")
 
 
 def yearly_lines(lineitem: DataFrame) -> DataFrame:
     """Levels per part and ship year: the number of order lines."""
     lines = lineitem.where(F.col("l_partkey").isNotNull() & F.col("l_shipdate").isNotNull())
-    return lines.groupBy(
-        F.col("l_partkey").alias("key"), F.year("l_shipdate").cast("int").alias("snapshot")
-    ).agg(F.count("*").alias("quantity"))
+    levels = lines.groupBy(F.col("l_partkey").alias("key"), F.year("l_shipdate").cast("int").alias("year")).count()
+    return as_observations(levels, "key", "year", "count")
 
 
 def complete_keys(view: DataFrame, fields: dict[str, str]) -> DataFrame:
@@ -126,9 +135,10 @@ def lineitem_volatile_count(spark: SparkSession, base: str) -> DataFrame:
 def daily_totals(events: DataFrame) -> DataFrame:
     """Levels per user and calendar day: the sum of floored event values."""
     kept = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-    return kept.groupBy(
-        F.col("user_id").alias("key"), F.to_date("ts").alias("snapshot")
-    ).agg(F.sum(F.floor("value")).cast("bigint").alias("quantity"))
+    totals = kept.groupBy(F.col("user_id").alias("key"), F.to_date("ts").alias("day")).agg(
+        F.sum(F.floor("value")).cast("bigint").alias("total")
+    )
+    return as_observations(totals, "key", "day", "total")
 
 
 def _daily_series(spark: SparkSession, base: str) -> DataFrame:
@@ -160,3 +170,29 @@ def events_daily_movement(spark: SparkSession, base: str) -> DataFrame:
     """Units down and up over each user's daily totals."""
     movement = with_movement(_daily_series(spark, base))
     return movement.select(F.col("key").alias("user_key"), "n", "sale", "replenish", "percentage_sale")
+
+
+def _segmented_events(spark: SparkSession, base: str, context: int) -> DataFrame:
+    """Each event type's values in order of time: too many for one row, so in segments. Events without a value are left out."""
+    events = tables.read_table(spark, base, tables.EVENTS).where("event_type is not null and ts is not null")
+    values = events.select("event_type", "ts", "event_id", "value").where(
+        F.col("value").isNotNull() & ~F.isnan("value")
+    )
+    folder = fresh_folder(spark, "segmented_events")
+    return segmented_series(
+        values, ["event_type"], ["ts", "event_id"], "value", lambda df: store_table(df, folder), context=context
+    )
+
+
+def event_type_movement(spark: SparkSession, base: str) -> DataFrame:
+    """How far each event type's value fell and rose in total, from event to event."""
+    moved = movement_of_segments(_segmented_events(spark, base, context=1), ["event_type"])
+    return moved.select(
+        "event_type", "n", F.col("first_level").alias("first_value"), F.col("sale").alias("fell"), F.col("replenish").alias("rose")
+    )
+
+
+def event_type_smoothing(spark: SparkSession, base: str) -> DataFrame:
+    """Every event's value and its smoothed level among the events of its type, for charts of long series."""
+    window, order = 7, 3
+    return smoothed_segments(_segmented_events(spark, base, context=window - 1), ["event_type"], window, order)

@@ -132,18 +132,30 @@ def late_deliveries(files: DataFrame) -> DataFrame:
     """Counted deliveries that arrived after files ordered later than them.
 
     ``later_snapshots`` counts the location's counted deliveries with a
-    smaller ``file_id`` and a greater snapshot number. The comparison runs on
-    the per-location list of earlier arrivals, which is bounded by the number
-    of files a location delivered.
+    smaller ``file_id`` and a greater snapshot number. Such inversions are
+    counted as a merge sort does: arrivals are halved again and again, and
+    each pair meets once, where one of them lies in the earlier and the other
+    in the later half. There a running count in snapshot order gives the
+    later half's rows their number, so n files take n log n steps.
     """
     counted = counted_deliveries(files)
-    arrival = Window.partitionBy("location_code").orderBy("file_id").rowsBetween(
-        Window.unboundedPreceding, -1
+    arrival = Window.partitionBy("location_code").orderBy("file_id")
+    placed = counted.select(
+        "location_code", "file_id", "snapshot", (F.row_number().over(arrival) - 1).alias("place"),
+        F.length(F.bin(F.count("*").over(Window.partitionBy("location_code")))).alias("levels"),
     )
-    earlier = counted.withColumn("earlier", F.collect_list("snapshot").over(arrival))
-    later = F.size(F.filter("earlier", lambda s: s > F.col("snapshot")))
-    return (
-        earlier.withColumn("later_snapshots", later.cast("int"))
-        .where(F.col("later_snapshots") > 0)
-        .select("file_id", "location_code", "file_name", "snapshot", "delivered_at", "later_snapshots")
+    halved = placed.withColumn("level", F.explode(F.sequence(F.lit(0), F.col("levels") - 1))).select(
+        "location_code", "file_id", "snapshot", "level",
+        F.call_function("shiftright", F.col("place"), F.col("level") + 1).alias("whole"),
+        (F.call_function("shiftright", F.col("place"), F.col("level")) % 2 == 1).alias("late_half"),
+    )
+    latest_first = Window.partitionBy("location_code", "level", "whole").orderBy(F.col("snapshot").desc())
+    passed = F.count_if(~F.col("late_half")).over(latest_first)
+    later = (
+        halved.withColumn("passed", passed).where("late_half")
+        .groupBy("location_code", "file_id").agg(F.sum("passed").cast("int").alias("later_snapshots"))
+        .where("later_snapshots > 0")
+    )
+    return counted.join(later, ["location_code", "file_id"]).select(
+        "file_id", "location_code", "file_name", "snapshot", "delivered_at", "later_snapshots"
     )
