@@ -169,11 +169,11 @@ def training_sample(docs: DataFrame, labels: DataFrame, most: int, most_bytes: i
     """
     order = F.xxhash64(F.col(id_column).cast("string"))
     known = labels.where("quality in (0, 1)").select(id_column, "quality").orderBy(order, id_column).limit(most)
-    named = docs.select(id_column, F.coalesce(F.col(text), F.lit("")).alias("_text")).join(known, id_column)
+    named = docs.select(id_column, F.coalesce(F.col(text), F.lit("")).alias("_text")).join(F.broadcast(known), id_column)
     before = Window.orderBy(order, id_column).rowsBetween(Window.unboundedPreceding, -1)
     sizes = named.select(id_column, F.octet_length("_text").alias("_size"))
     past = sizes.withColumn("_before", F.sum("_size").over(before)).where(F.col("_before") + F.col("_size") > most_bytes)
-    chosen = named.join(past.select(id_column).distinct(), id_column, "left_anti")
+    chosen = named.join(F.broadcast(past.select(id_column)), id_column, "left_anti")
     return sorted(chosen.select("_text", "quality").collect())
 
 
