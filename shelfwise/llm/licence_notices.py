@@ -20,18 +20,21 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.licence_texts import NOTICES, STANDARD_TEXTS
+from shelfwise.llm.licence_texts import CONTRADICTED_BY, NAMED_BY, NOTICES, STANDARD_TEXTS
 from shelfwise.llm.texts import documents
 
 FAMILIES = tuple(NOTICES)
 UNKNOWN = "unknown"
 SAMPLE_TEXTS = 1000
 ORDINARY_SHARE = 0.01
+#: How often training sees each whole notice, so that families with long standard texts don't lose their short ones.
+NOTICE_TIMES = 40
 ALIKE = 0.5
 #: Longer sentences are read in runs of ``RUN`` words, each starting ``STEP`` words after the one before.
 RUN, STEP = 24, 12
@@ -121,11 +124,12 @@ def fit_notices(docs: DataFrame, sample: int = SAMPLE_TEXTS, text: str = "text")
     short = [(notice, k) for k, family in enumerate(FAMILIES) for notice in NOTICES[family]]
     long = [(line, k) for k, family in enumerate(FAMILIES) for line in STANDARD_TEXTS[family].strip().split("\n")]
     known = [(part, k) for notice, k in short for part in excerpts(notice)] + [(part, k) for line, k in long for part in wrapped(line)]
+    known += short * NOTICE_TIMES
     lines = [line for line, _ in short + long + known]
     whole = F.filter(words_of(F.col("line")), lambda w: w != "")
     given = spark.range(1).select(F.posexplode(strings(lines)).alias("place", "line"))
     held = [frozenset(r[1]) for r in sorted(given.select("place", terms_of(whole)).collect())]
-    texts = {f: frozenset().union(*[pairs_in(h) for h, (_, k) in zip(held, short + long) if FAMILIES[k] == f]) for f in FAMILIES}
+    texts = {f: frozenset().union(*[pairs_in(h) for h, (_, k) in zip(held[len(short) :], long) if FAMILIES[k] == f]) for f in FAMILIES}
     templates = {f: tuple(h for h, (_, k) in zip(held, short) if FAMILIES[k] == f) for f in FAMILIES}
     notices = [(h, k) for h, (_, k) in zip(held[len(short) + len(long) :], known)]
     every = sorted(frozenset().union(*held))
@@ -137,8 +141,10 @@ def fit_notices(docs: DataFrame, sample: int = SAMPLE_TEXTS, text: str = "text")
             or any(len(terms & t) >= ALIKE * size or len(pairs & t) >= HELD * len(pairs_in(t)) for ts in templates.values() for t in ts)
         )
 
-    chosen = docs.where(F.col(text).isNotNull()).select(text).orderBy(F.xxhash64(text), text).limit(sample)
-    passages = chosen.select(F.explode(F.split(text, "\n", -1)).alias("line")).select(F.explode(passages_of(F.col("line"))).alias("words"))
+    hashed = docs.where(F.col(text).isNotNull()).select(F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
+    fewest = F.broadcast(hashed.select("hash").distinct().orderBy("hash").limit(sample))
+    chosen = hashed.join(fewest, "hash", "left_semi").groupBy("hash").agg(F.min("text").alias("text"))
+    passages = chosen.select(F.explode(F.split("text", "\n", -1)).alias("line")).select(F.explode(passages_of(F.col("line"))).alias("words"))
     termed = passages.select(terms_of(F.col("words")).alias("t"))
     found = termed.select(F.array_intersect("t", strings(every)), F.size("t"), F.size(F.filter("t", lambda t: t.contains(" ")))).collect()
     ordinary = [terms for terms, size, n_pairs in ((frozenset(r[0]), r[1], r[2]) for r in found) if not terms or not noticed(terms, size, n_pairs)]
@@ -180,8 +186,10 @@ def with_licence_notices(
     likelier to belong to than to unknown text are listed, once per line and
     with the highest probability; ``confirmed`` says that such a passage
     holds one of the family's notices, consists of its terms by half, or
-    stands in the family's standard text and in no other's as much. NULL and
-    empty texts have none.
+    stands in the family's standard text and in no other's as much, and does
+    not lack the family's name or bear another licence's. A licence of no
+    known family is never confirmed. NULL and empty texts have none, repeated
+    rows are judged each, and an empty table gives no rows.
     """
     telling = strings(model.terms)
     telling_words = strings(t for t in model.terms if " " not in t)
@@ -211,24 +219,37 @@ def with_licence_notices(
             held = F.lit(False)
             for t in model.templates[family]:
                 pairs = pairs_in(t)
-                held = held | (shared(passage["terms"], t) >= ALIKE * F.size(passage["terms"]))
-                held = held | (shared(passage["pairs"], pairs) >= HELD * len(pairs))
+                alike = shared(passage["terms"], t) >= ALIKE * F.size(passage["terms"])
+                alike = alike | (shared(passage["pairs"], pairs) >= HELD * len(pairs))
+                if t.intersection(NAMED_BY.get(family, ())):
+                    alike = alike & (shared(passage["terms"], NAMED_BY[family]) > 0)
+                held = held | alike
             out = out | ((passage["family"] == family) & held)
         return out
 
-    def in_standard_text(passage: Column) -> Column:
-        def most(shares: Column) -> Column:
+    def contradicted(passage: Column) -> Column:
+        return reduce(
+            Column.__or__,
+            [(passage["family"] == f) & (shared(passage["terms"], words) > 0) for f, words in CONTRADICTED_BY.items()],
+        )
+
+    def confirmed(passage: Column) -> Column:
+        """Whether the passage is the family's wording, and no other standard text holds it better."""
+
+        def settled(shares: Column) -> Column:
             own = F.element_at(shares, F.array_position(names, passage["family"]).cast("int"))
-            enough = own >= HELD * F.least(F.greatest(F.size(passage["pairs"]), F.lit(FEWEST)), F.lit(MOST))
-            return enough & (F.size(F.filter(shares, lambda s: s >= own)) == 1)
+            enough = HELD * F.least(F.greatest(F.size(passage["pairs"]), F.lit(FEWEST)), F.lit(MOST))
+            better = F.exists(shares, lambda s: (s > own) & (s >= enough))
+            standard = (own >= enough) & (F.size(F.filter(shares, lambda s: s >= own)) == 1)
+            return ~contradicted(passage) & ~better & (holds_notice(passage) | standard)
 
-        return bound(F.array(*[shared(passage["pairs"], model.texts[f]) for f in FAMILIES]), most)
+        return bound(F.array(*[shared(passage["pairs"], model.texts[f]) for f in FAMILIES]), settled)
 
     def per_family(line: Column, likely: Column) -> Column:
         def merged(family: Column) -> Column:
             return bound(F.filter(likely, lambda p: p["family"] == family), lambda same: F.struct(
                 line.alias("line"), family.alias("family"), F.array_max(same["probability"]).alias("probability"),
-                F.exists(same, lambda p: holds_notice(p) | in_standard_text(p)).alias("confirmed"),
+                F.exists(same, confirmed).alias("confirmed"),
             ))
 
         return F.transform(F.array_distinct(likely["family"]), merged)

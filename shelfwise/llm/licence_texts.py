@@ -21,11 +21,35 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
+    "cc-by-sa": (
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ),
+    "cc-by-nd": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ),
+    "cc0": (
+        "Released under CC0 1.0.",
+        "The author has dedicated this work to the public domain under the Creative Commons CC0 1.0 Universal dedication.",
+    ),
     "gpl": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it under the terms of the GNU General Public License.",
         "Published by the Free Software Foundation, either version 3 of the License, or any later version.",
     ),
+    "isc": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted.",
+    ),
+    "lgpl": (
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "You can redistribute this library under the terms of the GNU Lesser General Public License.",
+    ),
+    "mpl": (
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ),
     "mit": (
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
@@ -61,6 +85,17 @@ To view a copy of this license, visit http://creativecommons.org/licenses/by/4.0
     "cc-by-nc": """
 This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 International License.
 To view a copy of this license, visit http://creativecommons.org/licenses/by-nc/4.0/ or send a letter to Creative Commons, PO Box 1866, Mountain View, CA 94042, USA.
+""",
+    "cc-by-sa": """
+This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.
+To view a copy of this license, visit http://creativecommons.org/licenses/by-sa/4.0/ or send a letter to Creative Commons, PO Box 1866, Mountain View, CA 94042, USA.
+""",
+    "cc-by-nd": """
+This work is licensed under the Creative Commons Attribution-NoDerivatives 4.0 International License.
+To view a copy of this license, visit http://creativecommons.org/licenses/by-nd/4.0/ or send a letter to Creative Commons, PO Box 1866, Mountain View, CA 94042, USA.
+""",
+    "cc0": """
+To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.
 """,
     "gpl": """
 This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.
@@ -68,6 +103,16 @@ This program is free software; you can redistribute it and/or modify it under th
 This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
 See the GNU General Public License for more details.
 You should have received a copy of the GNU General Public License along with this program.
+""",
+    "isc": """
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
+""",
+    "lgpl": """
+This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.
+You should have received a copy of the GNU Lesser General Public License along with this library.
+""",
+    "mpl": """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """,
     "mit": """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
@@ -80,3 +125,28 @@ All rights reserved.
 No part of this publication may be reproduced, distributed, or transmitted in any form or by any means, including photocopying, recording, or other electronic or mechanical methods, without the prior written permission of the publisher.
 """,
 }
+
+#: Words and word pairs that name a family. A passage like a notice that has one must have one too.
+NAMED_BY = {
+    "apache": ("apache",),
+    "bsd": ("bsd",),
+    "cc-by": ("cc by", "commons attribution"),
+    "cc-by-nc": ("by nc", "attribution noncommercial"),
+    "cc-by-sa": ("by sa", "attribution sharealike"),
+    "cc-by-nd": ("by nd", "attribution noderivatives", "attribution noderivs"),
+    "cc0": ("cc0",),
+    "gpl": ("gnu general", "gpl", "software foundation"),
+    "isc": ("isc",),
+    "lgpl": ("gnu lesser", "lgpl"),
+    "mpl": ("mozilla public", "mpl"),
+    "mit": ("mit",),
+}
+
+#: Words that turn a family's notice into another licence's.
+CONTRADICTED_BY = {
+    "cc-by": ("nc", "noncommercial", "sa", "sharealike", "nd", "noderivatives", "noderivs"),
+    "cc-by-nc": ("sa", "sharealike", "nd", "noderivatives", "noderivs"),
+    "cc-by-sa": ("nc", "noncommercial"),
+    "cc-by-nd": ("nc", "noncommercial"),
+    "gpl": ("lesser", "affero"),
+}

@@ -77,6 +77,32 @@ def test_contamination_in_parts_and_against_every_window(spark):
     assert parts == one
 
 
+def test_licences_are_not_mistaken_for_others(spark):
+    chance = random.Random(2)
+    prose = [" ".join("".join(chance.choices("aeorst", k=5)) for _ in range(12)) for _ in range(200)]
+    wanted = {
+        "Licensed under CC BY-SA 4.0.": {"cc-by-sa"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": {"cc-by-sa"},
+        "Licensed under CC BY-ND 4.0.": {"cc-by-nd"},
+        "Licensed under CC BY 4.0.": {"cc-by"},
+        "Licensed under CC BY-NC-SA 4.0.": set(),
+        "This library is licensed under the GNU Lesser General Public License.": {"lgpl"},
+        "Licensed under the GNU Lesser General Public License, version 2.1.": {"lgpl"},
+        "This work is licensed under the GNU General Public License, version 2.": {"gpl"},
+        "Released under the ISC License.": {"isc"},
+        "Released under the MIT License.": {"mit"},
+        "Licensed under the Eclipse Public License, Version 2.0.": set(),
+        "Released under the Zlib License.": set(),
+        "Mozilla Public License, v. 2.0": {"mpl"},
+    }
+    docs = spark.createDataFrame(list(enumerate([*wanted, *wanted, *prose])), DOCS)
+    model = fit_notices(docs.where(f"doc_id >= {2 * len(wanted)}"))
+    got = {r.doc_id: {n.family for n in r.notices if n.confirmed} for r in with_licence_notices(docs, model).collect()}
+    assert {text: got[i] for i, text in enumerate(wanted)} == wanted
+    assert [got[i + len(wanted)] for i in range(len(wanted))] == list(wanted.values())  # repeated rows
+    assert with_licence_notices(docs.limit(0), model).count() == 0
+
+
 def test_licence_notices(spark):
     chance = random.Random(2)
     prose = [" ".join("".join(chance.choices("aeorst", k=5)) for _ in range(12)) for _ in range(200)]
