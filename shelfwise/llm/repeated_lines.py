@@ -20,15 +20,17 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.polynomials import let
 from shelfwise.llm.seen_twice import marked, twice_seen, unpacked_filter
 from shelfwise.llm.texts import documents, map_texts
 from shelfwise.plans.common import fresh_folder, store_table
 
 SHORTEST = 10
 FILTER_BITS = 1 << 27
+SPREAD = 64
 BLANK = b" \t\n\x0b\x0c\r"
 
 
@@ -66,6 +68,16 @@ def suspected_lines(docs: DataFrame, id_column: str, text: str, shortest: int, b
     return map_texts(docs, outputs, prepare, [id_column], text).select(id_column, F.inline("suspects"))
 
 
+def without_places(values: Column, drops: Column) -> Column:
+    """An array without the places in ``drops`` (ascending, from 0): the stretches between them, joined in one pass."""
+
+    def stretch(stop: Column, i: Column) -> Column:
+        start = F.when(i > 0, F.get(drops, i - 1) + 1).otherwise(0)
+        return F.slice(values, start + 1, stop - start)
+
+    return F.flatten(F.transform(F.concat(drops, F.array(F.size(values))), stretch))
+
+
 def without_repeated_lines(
     docs: DataFrame, id_column: str = "doc_id", text: str = "text", shortest: int = SHORTEST, bits: int = FILTER_BITS
 ) -> DataFrame:
@@ -83,15 +95,21 @@ def without_repeated_lines(
     suspects = store_table(
         suspected_lines(named, id_column, text, shortest, bits), fresh_folder(spark, "suspected_lines")
     )
-    keys = suspects.groupBy("digest").agg(F.min(id_column).alias("_first"), F.max(id_column).alias("_last"))
+    # A line that very many documents hold is dealt over SPREAD keys, each of which learns its first document.
+    spread = suspects.withColumn("_share", F.pmod(F.xxhash64(id_column), F.lit(SPREAD)))
+    shares = spread.groupBy("digest", "_share").agg(F.min(id_column).alias("_first"), F.max(id_column).alias("_last"))
+    every = Window.partitionBy("digest")
+    keys = shares.select(
+        "digest", "_share", F.min("_first").over(every).alias("_first"), F.max("_last").over(every).alias("_last")
+    )
     drops = (
-        suspects.join(keys.where("_first < _last"), "digest")
+        spread.join(keys.where("_first < _last"), ["digest", "_share"])
         .where(F.col(id_column) > F.col("_first"))
         .groupBy(id_column)
-        .agg(F.flatten(F.collect_list("places")).alias("_drops"))
+        .agg(F.sort_array(F.flatten(F.collect_list("places"))).alias("_drops"))
     )
     lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
-    rest = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_drops", i)), "\n")
+    rest = F.array_join(let(lines, lambda all_lines: without_places(all_lines, F.col("_drops"))), "\n")
     columns = [c for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
     return (
         docs.select(*columns)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.loser_tree import front_coded, merge_runs, shared_length
 from shelfwise.llm.near_duplicates import scrambled
 from shelfwise.llm.seen_twice import marked, twice_seen, unpacked_filter
-from shelfwise.llm.texts import documents, map_texts
+from shelfwise.llm.texts import documents, map_texts, slices
 from shelfwise.plans.common import fresh_folder, store_table
 
 SHORTEST = 200
@@ -118,7 +118,7 @@ def suffix_runs(cut: DataFrame, parts: int) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), SUFFIX)], schema=SUFFIX)
 
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 1)):
             for row, places in zip(batch.column(0).to_pylist(), zip(*[c.to_pylist() for c in batch.columns[1:]])):
                 text, chosen = places[0].encode(), places[1]
                 for place in chosen:
@@ -244,7 +244,7 @@ def without_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text:
     kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 1)):
             rows = []
             for value, spans_of in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 data, at, kept, removed = value.encode(), 0, [], []

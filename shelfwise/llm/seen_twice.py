@@ -1,20 +1,23 @@
 """Two Bloom filters that tell hashes seen again from those seen once, filled on the whole cluster.
 
-The filters have a fixed size, so they can be merged in a tree and shipped to
-every task. A hash that was seen twice is always found; one seen once is
+The filters have a fixed size, so they can be merged piece by piece and shipped
+to every task. A hash that was seen twice is always found; one seen once is
 found by chance, the more often the fuller the filters are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.texts import slices
+
 PROBES = 3
+PIECES = 32
 
 
 class SeenTwice:
@@ -66,19 +69,37 @@ def unpacked_filter(packed: bytes, bits: int) -> np.ndarray:
 
 
 def twice_seen(docs: DataFrame, hashes_of: Callable[[str], np.ndarray], bits: int, text: str = "text") -> bytes:
-    """The packed filter of the hashes that ``hashes_of`` gives more than once over all texts."""
+    """The packed filter of the hashes that ``hashes_of`` gives more than once over all texts.
+
+    Every task fills filters of its own. They are cut into ``PIECES``, and the
+    pieces of one place are merged by one task each, so the session only
+    collects the finished filter, whose size is ``bits``.
+    """
+    size = bits // 8 // PIECES
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = SeenTwice.empty(bits)
         for batch in batches:
-            hashes = [hashes_of(value) for value in batch.column(0).to_pylist()]
-            seen.add(np.concatenate([np.empty(0, np.uint64), *hashes]))
-        yield pa.RecordBatch.from_arrays([pa.array([p], pa.binary()) for p in seen.packed()], names=["once", "twice"])
-
-    def merged(left: Sequence[bytes], right: Sequence[bytes]) -> tuple[bytes, bytes]:
-        seen = SeenTwice.unpacked(tuple(left), bits)
-        seen.merge(SeenTwice.unpacked(tuple(right), bits))
-        return seen.packed()
-
-    filters = docs.select(F.coalesce(F.col(text), F.lit(""))).mapInArrow(fill, "once binary, twice binary")
-    return bytes(filters.rdd.map(tuple).treeAggregate(SeenTwice.empty(bits).packed(), merged, merged, depth=3)[1])
+            for part in slices(batch, 0):
+                hashes = [hashes_of(value) for value in part.column(0).to_pylist()]
+                seen.add(np.concatenate([np.empty(0, np.uint64), *hashes]))
+        for piece in range(PIECES):
+            at = slice(piece * size, (piece + 1) * size)
+            once, twice = SeenTwice(seen.once[at], seen.twice[at]).packed()
+            yield pa.RecordBatch.from_pydict({"piece": pa.array([piece], pa.int32()), "once": [once], "twice": [twice]})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged: dict[int, SeenTwice] = {}
+        for batch in batches:
+            for row in range(batch.num_rows):
+                piece, once, twice = (column[row].as_py() for column in batch.columns)
+                merged.setdefault(piece, SeenTwice.empty(8 * size)).merge(SeenTwice.unpacked((once, twice), 8 * size))
+        for piece, seen in merged.items():
+            yield pa.RecordBatch.from_pydict({"piece": pa.array([piece], pa.int32()), "twice": [seen.packed()[1]]})
+
+    filled = docs.select(F.coalesce(F.col(text), F.lit(""))).mapInArrow(fill, "piece int, once binary, twice binary")
+    pieces = filled.repartition(PIECES, "piece").mapInArrow(merge, "piece int, twice binary").collect()
+    whole = np.zeros(bits // 8, np.uint8)
+    for piece, twice in pieces:
+        whole[piece * size : (piece + 1) * size] = unpacked_filter(bytes(twice), 8 * size)
+    return pa.compress(whole.tobytes(), codec="zstd", asbytes=True)

@@ -110,6 +110,16 @@ def test_repeated_lines(docs):
     assert without_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_a_common_line_and_a_text_of_very_many_repeated_lines(spark):
+    long = "\n".join(f"number {i} of the repeated lines" for i in range(60_000))
+    rows = [(7, long), (8, f"mine alone\n{long}\n"), *[(i, f"held by very many\n{i}") for i in range(100, 400)]]
+    got = {r.doc_id: r for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[7].text == long and got[7].n_dropped == 0
+    assert (got[8].text, got[8].n_lines, got[8].n_dropped) == ("mine alone\n", 60_002, 60_000)
+    assert got[100].text == "held by very many\n100"
+    assert all(got[i].text == str(i) for i in range(101, 400))
+
+
 def test_repeated_passages(docs):
     data = [(t or "").encode() for t in TEXTS]
     seen = Counter(d[i : i + SHORTEST] for d in data for i in range(len(d) - SHORTEST + 1))
