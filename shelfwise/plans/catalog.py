@@ -10,6 +10,8 @@ from shelfwise.plans import (
     archive_jobs,
     incremental_jobs,
     movement_jobs,
+    pattern_jobs,
+    planning_jobs,
     request_jobs,
     snapshot_jobs,
     standin_jobs,
@@ -68,6 +70,7 @@ JOBS: dict[str, Job] = {
     "requested_trends": request_jobs.requested_trends,
     "requested_curves": request_jobs.requested_curves,
     "part_lookup": request_jobs.part_lookup,
+    "stored_part_lookup": request_jobs.stored_part_lookup,
     "archive_validation": archive_jobs.archive_validation,
     "series_unpack": archive_jobs.series_unpack,
     "series_incremental_append": archive_jobs.series_incremental_append,
@@ -77,6 +80,9 @@ JOBS: dict[str, Job] = {
     "part_presence_spans": stock_gap_jobs.part_presence_spans,
     "stockout_losses": stock_gap_jobs.stockout_losses,
     "price_change_sales": stock_gap_jobs.price_change_sales,
+    "sales_forecast": planning_jobs.sales_forecast,
+    "stock_transfer_plan": planning_jobs.stock_transfer_plan,
+    "demand_pattern_groups": pattern_jobs.demand_pattern_groups,
     "table_observations": standin_jobs.table_observations,
     "lineitem_yearly_sales_report": standin_jobs.lineitem_yearly_sales_report,
     "lineitem_top_sellers": standin_jobs.lineitem_top_sellers,

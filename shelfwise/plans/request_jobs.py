@@ -20,9 +20,10 @@ from shelfwise.operators.trend import (
     RATE_COLUMNS,
     with_trend,
 )
-from shelfwise.plans.common import SnapshotInputs
+from shelfwise.plans.common import SnapshotInputs, fresh_folder
 from shelfwise.plans.trend_jobs import curve_points
 from shelfwise.sources import tables
+from shelfwise.sources.series_store import read_requested, write_series
 
 TREND_OUTPUT = [
     "request_id",
@@ -118,15 +119,29 @@ def requested_curves(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def part_lookup(spark: SparkSession, base: str) -> DataFrame:
-    """Level history of the parts analysts asked for, by exact part number."""
-    requests = tables.read_table(spark, base, tables.ANALYSIS_REQUESTS).select(
-        "request_id", "location_code", "part_number"
-    )
-    matched = lookup_series(requested_series(spark, base, requests), requests)
+def requested_levels(series: DataFrame, requests: DataFrame) -> DataFrame:
+    """One row per request, matching series and point."""
     points = unpack_series(
-        matched,
+        lookup_series(series, requests),
         ["request_id", *SERIES_KEY],
         {"snapshot": "snapshots", "quantity": "quantities", "price": "prices"},
     )
     return points.select("request_id", "location_code", "part_number", "x", "snapshot", "quantity", "price")
+
+
+def lookup_requests(spark: SparkSession, base: str) -> DataFrame:
+    return tables.read_table(spark, base, tables.ANALYSIS_REQUESTS).select("request_id", "location_code", "part_number")
+
+
+def part_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Level history of the parts analysts asked for, by exact part number."""
+    requests = lookup_requests(spark, base)
+    return requested_levels(requested_series(spark, base, requests), requests)
+
+
+def stored_part_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """The same histories from a stored series table, as it serves many lookups after one load."""
+    path = fresh_folder(spark, "stored_series")
+    write_series(SnapshotInputs(spark, base).complete, path)
+    requests = lookup_requests(spark, base)
+    return requested_levels(read_requested(spark, path, requests), requests)
