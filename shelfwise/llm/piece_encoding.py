@@ -32,6 +32,8 @@ from shelfwise.llm.texts import documents, map_texts
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
+# Characters and spaces that the usual normalisers change.
+NORMALISED = "\ufb01 \uff21  e\u0301 \u2460\tA "
 REMEMBERED = 300_000
 REMEMBERED_LENGTH = 64
 LONE_SPACE = re.compile(f"(?<=[^ {SPACE}]) (?=[^ {SPACE}])")
@@ -53,19 +55,20 @@ class PieceEncoder:
         self.score = {p: library.get_score(i) for p, i in self.id_of.items()}
         if len(self.bytes) < 256 or any(SPACE in p.lstrip(SPACE) for p in self.id_of):
             raise ValueError("need a merge-type model with byte pieces and spaces at the start of pieces only")
+        if library.normalize(NORMALISED) != SPACE + NORMALISED.replace(" ", SPACE):
+            raise ValueError("need a model that takes texts as they are, without a normaliser")
         self.automaton = ahocorasick.Automaton()
         for piece in self.id_of:
             self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
-        self.reach = max(map(len, self.id_of))
-        # For every state of the automaton, a piece or the beginning of one: the longest piece it starts with.
-        self.longest: dict[str, str] = {}
+        # The next shorter piece that a piece starts with, found through the longest one of each beginning.
+        longest: dict[str, str] = {}
         self.shorter: dict[str, str] = {}
         for piece in sorted(self.id_of, key=len):
             for stop in range(1, len(piece)):
-                self.longest.setdefault(piece[:stop], self.longest.get(piece[: stop - 1], ""))
-            self.shorter[piece] = self.longest.get(piece[:-1], "")
-            self.longest[piece] = piece
+                longest.setdefault(piece[:stop], longest.get(piece[: stop - 1], ""))
+            self.shorter[piece] = longest.get(piece[:-1], "")
+            longest[piece] = piece
         self.packed = {p: np.int32(i).tobytes() for p, i in self.id_of.items()}
         self.compatible = lru_cache(maxsize=1 << 19)(self._compatible)
 
@@ -84,16 +87,17 @@ class PieceEncoder:
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text; characters outside the vocabulary stand as they are."""
-        prefix, longest, shorter, compatible, reach = (
-            self.automaton.longest_prefix, self.longest, self.shorter, self.compatible, self.reach,
-        )
+        shorter, compatible = self.shorter, self.compatible
+        # One scan reports every piece in the text, by rising end: the last one to begin at a place is its longest.
+        longest = [1] * len(text)
+        for end, length in self.automaton.iter(text):
+            longest[end - length + 1] = length
         failed = bytearray(len(text) + 1)
         pieces: list[str] = []
         start, before, piece = 0, "", None
         while start < len(text):
             if piece is None:
-                ahead = text[start : start + reach]
-                piece = longest.get(ahead[: prefix(ahead)]) or ahead[0]
+                piece = text[start : start + longest[start]]
             while piece and (failed[start + len(piece)] or before and not compatible(before, piece)):
                 piece = shorter.get(piece, "")
             if piece:

@@ -1,10 +1,13 @@
 """Token counts and piece encoding agree with the tokenizers' own libraries, on odd texts too."""
 
 import os
+import random
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 from shelfwise.llm.piece_encoding import MODEL_FILE, PieceEncoder, piece_digests, with_pieces
@@ -51,3 +54,20 @@ def test_runs_of_spaces_before_words():
     for n in range(1, 50):
         text = "▁" * n + "word"
         assert encoder.split(text) == library.encode(text[1:].replace("▁", " "), out_type=str)
+
+
+def test_random_words_and_models_that_normalise():
+    path = os.path.join(FOLDER, MODEL_FILE)
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    with open(path, "rb") as file:
+        model = file.read()
+    encoder, chance = PieceEncoder(model), random.Random(9)
+    for letters in ("ab", "etaoinshr", "thering'.,", "ñéя日本\t0"):
+        for _ in range(300):
+            text = "".join(chance.choices(letters, k=chance.randint(1, 60)))
+            ids = np.frombuffer(encoder.encode_word(f"▁{text}"), np.int32).tolist()
+            assert ids == library.encode(text)
+    changed = sentencepiece_model_pb2.ModelProto.FromString(model)
+    changed.normalizer_spec.remove_extra_whitespaces = True
+    with pytest.raises(ValueError, match="normaliser"):
+        PieceEncoder(changed.SerializeToString())

@@ -5,6 +5,7 @@ All credentials, notices and texts are made up.
 
 import random
 import textwrap
+from itertools import product
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.contamination import with_contamination
 from shelfwise.llm.licence_notices import fit_notices, with_licence_notices
 from shelfwise.llm.licence_texts import STANDARD_TEXTS
-from shelfwise.llm.line_quality import fit, fit_quality, held_out, training_sample, with_quality
+from shelfwise.llm.line_quality import N_FEATURES, Field, fit, fit_quality, held_out, training_sample, with_quality
 from shelfwise.llm.nearest_vectors import nearest_vectors
 from shelfwise.llm.secret_scan import RULES, trigram_query, with_secrets
 
@@ -32,6 +33,43 @@ def test_secrets(spark):
     assert [trigram_query(r.pattern) is None for r in RULES] == [False, False, True]
 
 
+def test_secrets_are_those_that_every_rule_finds_in_every_text(spark):
+    chance = random.Random(12)
+    bits = ["pass", "word", "Token", "secret", "api", "_", "key", "=", ": ", '"', "AKIA", "Q7Z", "0af3", "9c", "é", " ", "\n", "x"]
+    texts = ["".join(chance.choices(bits, k=chance.randint(0, 90))) for _ in range(400)]
+    docs = spark.createDataFrame([*enumerate(texts), (0, texts[0])], DOCS)
+    got = with_secrets(docs).collect()
+    assert len(got) == 401 and with_secrets(docs.limit(0)).count() == 0
+    found = 0
+    for row in got:
+        want = []
+        for order, rule in enumerate(RULES):
+            for match in rule.compiled().finditer(texts[row.doc_id]):
+                if len(match[rule.group]) >= rule.shortest:
+                    want.append((match.start(), order, match.end()))
+        assert [tuple(s) for s in row.secrets] == [(RULES[o].kind, a, b) for a, o, b in sorted(want)]
+        found += len(want)
+    assert found > 50
+
+
+def test_line_marginals_equal_those_of_all_labellings():
+    chance = np.random.default_rng(1)
+    field = Field(chance.normal(size=N_FEATURES), chance.normal(size=(2, 2)), np.zeros(3))
+    counts = np.array([3, 1, 7, 2])
+    features = chance.normal(size=(counts.sum(), N_FEATURES))
+    good, expected = field.marginals(features, counts)
+    want, pairs, start = [], np.zeros((2, 2)), 0
+    for n in counts:
+        scores = features[start : start + n] @ field.weights
+        labellings = np.array(list(product([0, 1], repeat=int(n))))
+        weight = np.exp(labellings @ scores + field.pairs[labellings[:, :-1], labellings[:, 1:]].sum(axis=1))
+        weight /= weight.sum()
+        want.extend(weight @ labellings)
+        np.add.at(pairs, (labellings[:, :-1], labellings[:, 1:]), weight[:, None])
+        start += n
+    assert np.allclose(good, want) and np.allclose(expected, pairs)
+
+
 def test_contamination(spark):
     item = "One two three four five six seven eight nine ten eleven twelve thirteen fourteen"
     benchmark = spark.createDataFrame([(1, item), (2, "tiny item"), (3, None), (4, "?!"), (1, item)], "item_id long, text string")
