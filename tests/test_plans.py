@@ -4,8 +4,10 @@ import os
 
 import pytest
 
+from shelfwise.operators.trend import with_trend
 from shelfwise.plans import movement_jobs, snapshot_jobs, trend_jobs
 from shelfwise.plans.catalog import JOBS
+from shelfwise.plans.common import SnapshotInputs
 
 
 def plan_text(df) -> str:
@@ -48,3 +50,11 @@ def test_trend_adds_no_shuffle_over_movement(spark, base):
 def test_top_k_is_cut_before_its_shuffle(spark, base):
     text = plan_text(movement_jobs.top_sellers(spark, base))
     assert "WindowGroupLimit" in text
+
+
+@pytest.mark.parametrize("window", [7, 21])
+def test_fixed_trend_parameters_are_written_out(spark, base, window):
+    """No list of window places or polynomial orders is made anew for every point of a series."""
+    series = SnapshotInputs(spark, base).complete
+    trend = plan_text(with_trend(series, window=window).select("mean_rate"))
+    assert "aggregate(" in trend and "filter(sequence(" not in trend
