@@ -58,3 +58,7 @@ def test_fixed_trend_parameters_are_written_out(spark, base, window):
     series = SnapshotInputs(spark, base).complete
     trend = plan_text(with_trend(series, window=window).select("mean_rate"))
     assert "aggregate(" in trend and "filter(sequence(" not in trend
+
+
+def test_dated_trends_are_computed_in_batches(spark, base):
+    assert "ArrowEvalPython" in plan_text(trend_jobs.trend_rates_by_date_axis(spark, base))
