@@ -48,6 +48,29 @@ def test_a_stream_takes_deliveries_of_any_age(spark, tmp_path):
     assert store.observations().count() == 2
 
 
+def test_many_deliveries_share_a_batch_and_take_turns_by_location(spark, tmp_path):
+    """The deliveries are made up for the test: three of one location, one of them a correction, and one of another."""
+    landing, seen = tmp_path / "landing", []
+    landing.mkdir()
+    store = ObservationStore(spark, str(tmp_path / "store"))
+    names = [("L1", "a.csv"), ("L1", "b.csv"), ("L2", "a.csv"), ("L1", "a.csv")]
+    for number, (place, name) in enumerate(names, 1):
+        row = (number, place, name, "PartNumber", dt.datetime(2024, 7, number), "A", "w", "1", str(number), None, True)
+        staged = tmp_path / f"staged{number}"
+        spark.createDataFrame([row], LANDING_SCHEMA).coalesce(1).write.parquet(str(staged))
+        next(staged.glob("part-*.parquet")).rename(landing / f"{number}.parquet")
+
+    def note(current, delivered):
+        levels = {(r.location_code, r.file_name): r.quantity for r in current.observations().collect()}
+        seen.append((sorted(delivered), levels))
+
+    run_delivery_stream(spark, str(landing), store, str(tmp_path / "checkpoint"), [note])
+    first, second = {names[0]: 1, names[2]: 3}, {names[0]: 1, names[1]: 2, names[2]: 3}
+    assert seen == [
+        ([names[0], names[2]], first), ([names[1]], second), ([names[3]], second | {names[3]: 4}),
+    ]
+
+
 def test_a_stopped_build_resumes(spark, tmp_path):
     rows = [("L", p, s, 10 * s, 1.0, None) for p in "AB" for s in (1, 2, 3)]
     obs = spark.createDataFrame(
